@@ -16,7 +16,9 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 HOUR_FORMAT = "HH"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def batch_end_seconds(ts: Column, seconds: int = BATCH_SECONDS) -> Column:
@@ -29,7 +31,7 @@ def batch_end_seconds(ts: Column, seconds: int = BATCH_SECONDS) -> Column:
 
 def utc_ntz(epoch_seconds: Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("SECOND", epoch_seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch_seconds, _epoch_ntz())
 
 
 def format_utc(epoch_seconds: Column, fmt: str) -> Column:
