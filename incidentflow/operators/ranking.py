@@ -18,13 +18,19 @@ def count_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
-def rank_order(key: str, measure: str = "count") -> list[Column]:
-    return [F.col(measure).desc(), F.col(key).asc_nulls_first()]
+def rank_order(key: str, measure: str = "count", tiebreak: str | None = None) -> list[Column]:
+    order = [F.col(measure).desc(), F.col(key).asc_nulls_first()]
+    if tiebreak:
+        order.append(F.col(tiebreak).asc_nulls_first())
+    return order
 
 
-def top_n(df: DataFrame, key: str, n: int, measure: str = "count", rank_col: str = "rank") -> DataFrame:
-    """The N rows with the largest ``measure`` over the whole input, ranked 1..N."""
-    order = rank_order(key, measure)
+def top_n(
+    df: DataFrame, key: str, n: int, measure: str = "count", rank_col: str = "rank", tiebreak: str | None = None
+) -> DataFrame:
+    """The N rows with the largest ``measure`` over the whole input, ranked 1..N;
+    ``tiebreak`` orders rows that tie on both measure and key."""
+    order = rank_order(key, measure, tiebreak)
     head = df.orderBy(*order).limit(n)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 

@@ -67,7 +67,7 @@ def show_all(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """Top rows of the running totals as stored, and the total of the stolen-or-unknown log."""
     parts = []
     for key, table in KEYED_TOTALS:
-        ranked = top_n(metric_table_scan(spark, tables, table), key, n)
+        ranked = top_n(metric_table_scan(spark, tables, table), key, n, tiebreak="time")
         parts.append(ranked.select(F.lit(key).alias("report"), "rank", F.col(key).alias("key"), "count", "time"))
     out = parts[0].unionByName(parts[1]).unionByName(_total_row(spark, tables, with_time=True))
     return out.withColumn("rank", F.col("rank").cast("int"))

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the micro-batch fan-out and stateful aggregations."""
