@@ -1,13 +1,14 @@
 """Strict decoding of one JSON object per text into the 28 incident fields.
 
-Two JVM-side parses per text, both vectorised by Spark:
+One JVM-side parse per text: ``try_parse_json("[" || text || "]")`` gives a variant
+that tells whether the text is exactly one JSON value (trailing content and
+concatenated values fail the wrapped parse, and a second array element betrays
+comma-separated values) and, per field, which JSON kind it holds and its value.
 
-* ``try_parse_json("[" || text || "]")`` gives a variant that tells whether the text
-  is exactly one JSON value (trailing content and concatenated values fail the
-  wrapped parse, and a second array element betrays comma-separated values) and, per
-  field, which JSON kind it holds.
-* ``from_json`` with every field as text gives the literal text of numbers that land
-  in text fields (``1.0`` stays ``'1.0'``), which the variant would normalise.
+The variant normalises numbers (``3.0`` becomes ``3``), so a number that lands in a
+text field takes its literal text from the raw JSON instead: an anchored scan that
+steps over whole string literals finds the field's key and captures the number
+token after it. The scan runs only on rows where that field holds a number.
 
 Conversion rules: integer fields take any JSON number truncated toward zero, double
 fields any number, boolean fields ``true``/``false``, text fields a string exactly or
@@ -31,8 +32,17 @@ REJECT_NOT_OBJECT = "not_an_object"
 REJECT_MALFORMED = "malformed_json"
 
 
-def _all_text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
+# Steps from the start of the text over runs without quotes and over whole string
+# literals, to the key of ``field`` and the JSON number that is its value.
+_NUMBER_LITERAL = (
+    r'(?s)\G(?:[^"]++|"(?:[^"\\]++|\\.)*+")*?"{field}"[ \t\r\n]*:[ \t\r\n]*'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+)
+
+
+def number_literal(text: Column, field: str) -> Column:
+    """The JSON number written as the value of top-level ``field``, as its literal text."""
+    return F.regexp_extract(text, _NUMBER_LITERAL.format(field=field), 1)
 
 
 def _wrapped(text: Column) -> Column:
@@ -55,7 +65,7 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _convert(value: Column, literal: Column, spark_type: T.DataType, loose: bool) -> Column:
+def _convert(value: Column, text: Column, name: str, spark_type: T.DataType, loose: bool) -> Column:
     kind = _kind(value)
     numeric = kind.rlike(NUMERIC_KIND)
     if isinstance(spark_type, T.IntegerType):
@@ -65,11 +75,14 @@ def _convert(value: Column, literal: Column, spark_type: T.DataType, loose: bool
     if isinstance(spark_type, T.BooleanType):
         return F.when(kind == "BOOLEAN", F.variant_get(value, "$", "boolean"))
     if isinstance(spark_type, T.StringType):
+        as_text = F.variant_get(value, "$", "string")
+        literal = number_literal(text, name)
+        number_text = F.when(literal != "", literal).otherwise(as_text)
         if loose:
-            # Any non-null value as text: strings by content, numbers, booleans and
-            # nested values by their JSON text.
-            return F.when(kind != "VOID", literal)
-        return F.when((kind == "STRING") | numeric, literal)
+            # Any non-null value as text: strings by content, numbers as written,
+            # booleans and nested values by their JSON text.
+            return F.when(numeric, number_text).when(kind != "VOID", as_text)
+        return F.when(kind == "STRING", as_text).when(numeric, number_text)
     raise TypeError(f"unsupported incident field type {spark_type}")
 
 
@@ -82,13 +95,11 @@ def incident_fields(text: Column, schema: T.StructType | None = None, loose: boo
     booleans and nested values survive too.
     """
     schema = schema or typed_incident_schema()
-    names = [f.name for f in schema.fields]
     obj = F.variant_get(_wrapped(text), "$[0]", "variant")
-    literals = F.from_json(text, _all_text_schema(names))
     cols = []
     for field in schema.fields:
         value = F.variant_get(obj, f"$.{field.name}", "variant")
-        cols.append(_convert(value, literals[field.name], field.dataType, loose).alias(field.name))
+        cols.append(_convert(value, text, field.name, field.dataType, loose).alias(field.name))
     return cols
 
 
