@@ -68,3 +68,24 @@ class TotalsStore:
         overwrite_partitions(merged.withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("long")), self.snapshots, [SNAPSHOT_COL])
         commit = self.spark.createDataFrame([(self.key, batch_id)], COMMITS_SCHEMA)
         overwrite_partitions(commit, self.commits, [SNAPSHOT_COL])
+
+
+TOTALS_TABLES = (("state", "state_totals"), ("city_or_county", "city_or_county_totals"))
+
+
+def init_totals_tables(spark: SparkSession, location: str) -> None:
+    """Create the state and city running-totals tables under ``location``, empty and
+    typed, unless they already exist; existing tables are left untouched."""
+    for key, table in TOTALS_TABLES:
+        create_if_absent(spark, f"{location.rstrip('/')}/{table}", keyed_metric_schema(key))
+
+
+def read_totals_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Both totals tables as ``(table, key, count, time)`` rows, as stored."""
+    parts = [
+        read_or_empty(spark, f"{location.rstrip('/')}/{table}", keyed_metric_schema(key)).select(
+            F.lit(key).alias("table"), F.col(key).alias("key"), "count", "time"
+        )
+        for key, table in TOTALS_TABLES
+    ]
+    return parts[0].unionByName(parts[1])
