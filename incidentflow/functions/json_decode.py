@@ -5,10 +5,12 @@ that tells whether the text is exactly one JSON value (trailing content and
 concatenated values fail the wrapped parse, and a second array element betrays
 comma-separated values) and, per field, which JSON kind it holds and its value.
 
-The variant normalises numbers (``3.0`` becomes ``3``), so a number that lands in a
-text field takes its literal text from the raw JSON instead: an anchored scan that
-steps over whole string literals finds the field's key and captures the number
-token after it. The scan runs only on rows where that field holds a number.
+The object is cast once to a struct of per-field variants (one pass over its fields
+rather than a lookup per field). The variant normalises numbers (``3.0`` becomes
+``3``), so a number that lands in a text field takes its literal text from the raw
+JSON instead, and only on rows where that field holds a number. In text that parsed
+as JSON, a quote preceded by ``{`` or ``,`` and followed by the name, a closing
+quote and ``:`` can only open a key, so a plain search finds the field's number.
 
 Conversion rules: integer fields take any JSON number truncated toward zero, double
 fields any number, boolean fields ``true``/``false``, text fields a string exactly or
@@ -18,7 +20,7 @@ unknown fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +34,9 @@ REJECT_NOT_OBJECT = "not_an_object"
 REJECT_MALFORMED = "malformed_json"
 
 
-# Steps from the start of the text over runs without quotes and over whole string
-# literals, to the key of ``field`` and the JSON number that is its value.
+# The key of ``field`` in an object and the JSON number that is its value.
 _NUMBER_LITERAL = (
-    r'(?s)\G(?:[^"]++|"(?:[^"\\]++|\\.)*+")*?"{field}"[ \t\r\n]*:[ \t\r\n]*'
+    r'[{{,][ \t\r\n]*"{field}"[ \t\r\n]*:[ \t\r\n]*'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
 
@@ -45,13 +46,28 @@ def number_literal(text: Column, field: str) -> Column:
     return F.regexp_extract(text, _NUMBER_LITERAL.format(field=field), 1)
 
 
+PARSED_COL = "_json"
+
+
 def _wrapped(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def reject_reason(text: Column) -> Column:
-    """Null when ``text`` is exactly one JSON object, else a short reason label."""
-    wrapped = _wrapped(text)
+def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_json``, the variant of ``[<text>]``, parsed once per row.
+
+    The parse sits in a generator so that Catalyst cannot inline it into later
+    filters and projections (a filter on the reject reason would otherwise be pushed
+    below the parse and re-run it); everything downstream reads the parsed column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(text)).alias(PARSED_COL)))))
+
+
+def reject_reason(text: Column, parsed: Column | None = None) -> Column:
+    """Null when ``text`` is exactly one JSON object, else a short reason label.
+
+    ``parsed`` is the text's column from :func:`with_parsed_json`, when present."""
+    wrapped = _wrapped(text) if parsed is None else parsed
     single = F.variant_get(wrapped, "$[1]", "variant").isNull()
     is_object = text.rlike(JSON_OBJECT_START)
     return (
@@ -86,19 +102,29 @@ def _convert(value: Column, text: Column, name: str, spark_type: T.DataType, loo
     raise TypeError(f"unsupported incident field type {spark_type}")
 
 
-def incident_fields(text: Column, schema: T.StructType | None = None, loose: bool = False) -> list[Column]:
+def incident_fields(
+    text: Column,
+    schema: T.StructType | None = None,
+    loose: bool = False,
+    parsed: Column | None = None,
+    only: list[str] | tuple[str, ...] | None = None,
+) -> list[Column]:
     """The incident fields of ``schema`` decoded from JSON ``text``, one column each.
 
     ``text`` must already be scrubbed of bare NaN tokens. Rows whose text is not one
     JSON object give nulls here; pair with :func:`reject_reason` to tell them apart.
     With ``loose`` set, text fields take any non-null JSON value as its text, so
-    booleans and nested values survive too.
+    booleans and nested values survive too. ``only`` restricts decoding to the
+    named fields, so a job pays only for the fields it reads.
     """
     schema = schema or typed_incident_schema()
-    obj = F.variant_get(_wrapped(text), "$[0]", "variant")
+    if only is not None:
+        schema = T.StructType([f for f in schema.fields if f.name in set(only)])
+    holder = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
+    obj = F.try_variant_get(_wrapped(text) if parsed is None else parsed, "$[0]", holder.simpleString())
     cols = []
     for field in schema.fields:
-        value = F.variant_get(obj, f"$.{field.name}", "variant")
+        value = obj[field.name]
         cols.append(_convert(value, text, field.name, field.dataType, loose).alias(field.name))
     return cols
 

@@ -26,9 +26,12 @@ from incidentflow.workspace import new_job_dir
 TOP_N = 10
 
 
-def incidents(spark: SparkSession, tables: str, keep=("message_id", "publish_time")) -> DataFrame:
-    """Decoded incidents of the whole feed; undecodable payloads left out."""
-    return decode_messages(read_feed(spark, tables), on_error="quarantine", keep=tuple(keep))
+def incidents(
+    spark: SparkSession, tables: str, keep=("message_id", "publish_time"), fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Decoded incidents of the whole feed (all fields, or only ``fields``);
+    undecodable payloads left out."""
+    return decode_messages(read_feed(spark, tables), on_error="quarantine", keep=tuple(keep), fields=fields)
 
 
 def with_batch(df: DataFrame, ts: str = "publish_time") -> DataFrame:
@@ -107,16 +110,16 @@ def batch_times(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def state_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return count_by(incidents(spark, tables, keep=()).select("state"), "state")
+    return count_by(incidents(spark, tables, keep=(), fields=("state",)), "state")
 
 
 def city_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return count_by(incidents(spark, tables, keep=()).select("city_or_county"), "city_or_county")
+    return count_by(incidents(spark, tables, keep=(), fields=("city_or_county",)), "city_or_county")
 
 
 def leaderboard(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The N states and the N cities with the most records, ranked per field."""
-    decoded = incidents(spark, tables, keep=()).select("state", "city_or_county")
+    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))
     parts = []
     for field in ("state", "city_or_county"):
         ranked = top_n(count_by(decoded, field), field, n)
@@ -126,7 +129,7 @@ def leaderboard(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
 
 def hourly_state_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Full per-state counts of each hourly batch, stamped with the batch time."""
-    decoded = with_batch(incidents(spark, tables, keep=("publish_time",)))
+    decoded = with_batch(incidents(spark, tables, keep=("publish_time",), fields=("state",)))
     return count_by(decoded, "time", "state").select("state", "count", "time")
 
 
@@ -136,7 +139,7 @@ def top_states_per_batch(spark: SparkSession, tables: str, n: int = TOP_N) -> Da
 
 
 def top_cities_per_state(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
-    decoded = incidents(spark, tables, keep=()).select("state", "city_or_county")
+    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))
     counts = count_by(decoded, "state", "city_or_county")
     return top_n_per_group(counts, "state", "city_or_county", n).select("state", "rank", "city_or_county", "count")
 
@@ -159,18 +162,18 @@ def batch_vs_all_gap(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFr
 
 
 def status_matches(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=("message_id",))
+    decoded = incidents(spark, tables, keep=("message_id",), fields=("incident_id", "gun_stolen"))
     return decoded.where(stolen_or_unknown(F.col("gun_stolen"))).select("message_id", "incident_id", "gun_stolen")
 
 
 def stolen_or_unknown_count(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=())
+    decoded = incidents(spark, tables, keep=(), fields=("incident_id", "gun_stolen"))
     hit = counts_as_stolen_or_unknown(F.col("incident_id"), F.col("gun_stolen"))
     return decoded.agg(F.count(F.when(hit, 1)).alias("count"))
 
 
 def stolen_or_unknown_by_state(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=())
+    decoded = incidents(spark, tables, keep=(), fields=("incident_id", "gun_stolen", "state"))
     hit = counts_as_stolen_or_unknown(F.col("incident_id"), F.col("gun_stolen"))
     per_state = decoded.groupBy("state").agg(
         F.count(F.when(hit, 1)).alias("count"), F.count(F.lit(1)).alias("total")
@@ -184,7 +187,7 @@ def gun_status_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     Each row contributes its distinct statuses with their multiplicity, so one
     explode and one aggregation give both measures.
     """
-    decoded = incidents(spark, tables, keep=()).where(F.col("gun_stolen").isNotNull())
+    decoded = incidents(spark, tables, keep=(), fields=("gun_stolen",)).where(F.col("gun_stolen").isNotNull())
     statuses = F.transform(pieces(F.col("gun_stolen")), piece_value)
     per_row = decoded.select(statuses.alias("_s")).select(
         F.explode(
@@ -205,14 +208,14 @@ def gun_status_breakdown(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def characteristics_counts(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=())
+    decoded = incidents(spark, tables, keep=(), fields=("incident_characteristics",))
     exploded = decoded.select(F.explode(F.array_distinct(pieces(F.col("incident_characteristics")))).alias("characteristic"))
     return exploded.groupBy("characteristic").agg(F.count(F.lit(1)).alias("records"))
 
 
 def participant_rows(spark: SparkSession, tables: str) -> DataFrame:
     """One row per decoded record and participant index found in any packed field."""
-    decoded = incidents(spark, tables, keep=("message_id",))
+    decoded = incidents(spark, tables, keep=("message_id",), fields=tuple(PARTICIPANT_FIELDS))
     entries = {f: indexed_entries(F.col(f)) for f in PARTICIPANT_FIELDS}
     staged = decoded.select("message_id", *[entries[f].alias(f"_{f}") for f in PARTICIPANT_FIELDS])
     all_idx = F.array_distinct(F.flatten(F.array(*[F.col(f"_{f}.idx") for f in PARTICIPANT_FIELDS])))
@@ -251,12 +254,12 @@ def unknown_and_absent_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ordering_key_mismatches(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=("message_id", "ordering_key"))
+    decoded = incidents(spark, tables, keep=("message_id", "ordering_key"), fields=("state",))
     return decoded.where(~F.col("ordering_key").eqNullSafe(F.col("state"))).select("message_id", "ordering_key", "state")
 
 
 def arrival_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=("publish_time",))
+    decoded = incidents(spark, tables, keep=("publish_time",), fields=("date",))
     day = F.try_to_date(F.col("date"), "yyyy-MM-dd")
     lag = F.datediff(bt.utc_date(F.col("publish_time")), day).cast("int")
     return decoded.select(lag.alias("lag_days")).groupBy("lag_days").agg(F.count(F.lit(1)).alias("rows"))
@@ -266,7 +269,9 @@ def arrival_lag_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def city_namesakes(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=()).where(F.col("city_or_county").isNotNull())
+    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county")).where(
+        F.col("city_or_county").isNotNull()
+    )
     per_pair = decoded.groupBy("city_or_county", "state").agg(F.count(F.lit(1)).alias("_n"))
     per_city = per_pair.groupBy("city_or_county").agg(
         F.count("state").alias("states"), F.sum("_n").cast("long").alias("count")
@@ -282,7 +287,7 @@ def city_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     """
     from incidentflow.functions.unicode import canonical_text
 
-    decoded = incidents(spark, tables, keep=()).where(F.col("city_or_county").isNotNull())
+    decoded = incidents(spark, tables, keep=(), fields=("city_or_county",)).where(F.col("city_or_county").isNotNull())
     per_raw = count_by(decoded, "city_or_county").withColumn("canonical", canonical_text(F.col("city_or_county")))
     grouped = per_raw.groupBy("canonical").agg(
         F.array_sort(F.collect_list("city_or_county")).alias("variants"), F.sum("count").cast("long").alias("count")
@@ -295,7 +300,7 @@ def city_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_record_per_incident(spark: SparkSession, tables: str) -> DataFrame:
     cols = ["message_id", "publish_time", "date", "state", "city_or_county", "n_killed", "n_injured", "gun_stolen"]
-    decoded = incidents(spark, tables).where(F.col("incident_id").isNotNull())
+    decoded = incidents(spark, tables, fields=("incident_id", *cols[2:])).where(F.col("incident_id").isNotNull())
     newest = F.max_by(F.struct(*cols), F.struct("publish_time", "message_id")).alias("_r")
     return decoded.groupBy("incident_id").agg(newest).select("incident_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
@@ -304,9 +309,9 @@ def casualty_totals_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Killed and injured per state, each incident once in its newest version and each
     row without an incident id as an incident of its own."""
     latest = latest_record_per_incident(spark, tables).select("state", "n_killed", "n_injured")
-    anonymous = incidents(spark, tables, keep=()).where(F.col("incident_id").isNull()).select(
-        "state", "n_killed", "n_injured"
-    )
+    anonymous = incidents(
+        spark, tables, keep=(), fields=("incident_id", "state", "n_killed", "n_injured")
+    ).where(F.col("incident_id").isNull()).select("state", "n_killed", "n_injured")
     return latest.unionByName(anonymous).groupBy("state").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.coalesce(F.sum("n_killed"), F.lit(0)).cast("long").alias("killed"),
@@ -315,7 +320,7 @@ def casualty_totals_by_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def republished_incidents(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables).where(F.col("incident_id").isNotNull())
+    decoded = incidents(spark, tables, fields=("incident_id",)).where(F.col("incident_id").isNotNull())
     per_message = decoded.groupBy("incident_id", "message_id").agg(
         F.min("publish_time").alias("_first"), F.max("publish_time").alias("_last")
     )
@@ -331,18 +336,18 @@ def republished_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_cities_per_state(spark: SparkSession, tables: str) -> DataFrame:
-    decoded = incidents(spark, tables, keep=()).select("state", "city_or_county")
+    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))
     return approx_distinct_by(decoded, "state", "city_or_county", "cities")
 
 
 def approx_distinct_incidents(spark: SparkSession, tables: str) -> DataFrame:
-    return approx_distinct(incidents(spark, tables, keep=()).select("incident_id"), "incident_id", "incidents")
+    return approx_distinct(incidents(spark, tables, keep=(), fields=("incident_id",)), "incident_id", "incidents")
 
 
 def approx_heavy_hitter_cities(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
-    return heavy_hitters(incidents(spark, tables, keep=()).select("city_or_county"), "city_or_county", share)
+    return heavy_hitters(incidents(spark, tables, keep=(), fields=("city_or_county",)), "city_or_county", share)
 
 
 def approx_batch_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    sizes = count_by(with_batch(incidents(spark, tables, keep=("publish_time",))), "batch_end")
+    sizes = count_by(with_batch(incidents(spark, tables, keep=("publish_time",), fields=("state",))), "batch_end")
     return approx_quantiles(sizes.withColumnRenamed("count", "batch_rows"), "batch_rows", [0.5, 0.9, 0.99], "batch_rows")

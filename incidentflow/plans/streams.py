@@ -111,7 +111,7 @@ def archive_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _hourly_top_rows(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
-    decoded = incidents(spark, tables, keep=("publish_time",)).withColumn(
+    decoded = incidents(spark, tables, keep=("publish_time",), fields=("state",)).withColumn(
         BATCH_COL, bt.batch_end_seconds(F.col("publish_time"))
     )
     top = top_n_per_group(count_by(decoded, BATCH_COL, "state"), BATCH_COL, "state", n)
@@ -137,7 +137,7 @@ def upsert_running_totals(spark: SparkSession, tables: str) -> DataFrame:
     batch twice as a replay would, and read back the committed totals."""
     store = TotalsStore(spark, new_job_dir(spark, "state_totals"), "state")
     store.init()
-    decoded = incidents(spark, tables, keep=("publish_time",)).withColumn(
+    decoded = incidents(spark, tables, keep=("publish_time",), fields=("state",)).withColumn(
         BATCH_COL, bt.batch_end_seconds(F.col("publish_time"))
     )
     delta = decoded.groupBy("state").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentflow.functions.json_decode import incident_fields, reject_reason
+from incidentflow.functions.json_decode import PARSED_COL, incident_fields, reject_reason, with_parsed_json
 from incidentflow.functions.text import decode_utf8, is_valid_utf8, scrub_nan
 from incidentflow.schema import INCIDENT_FIELDS
 
@@ -20,11 +20,17 @@ REASON_COL = "reject_reason"
 MESSAGE_KEYS = ("message_id", "publish_time")
 
 
-def with_decoded_payload(df: DataFrame, payload: str = "payload", nan_mode: str = "token") -> DataFrame:
-    """Add the scrubbed text, the reject reason (null when it decodes) and the 28 fields."""
+def with_decoded_payload(
+    df: DataFrame, payload: str = "payload", nan_mode: str = "token", fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Add the scrubbed text, the reject reason (null when it decodes) and the incident
+    fields (all 28, or only ``fields``)."""
     text = scrub_nan(decode_utf8(F.col(payload)), nan_mode)
-    staged = df.withColumn(TEXT_COL, text)
-    return staged.select("*", reject_reason(F.col(TEXT_COL)).alias(REASON_COL), *incident_fields(F.col(TEXT_COL)))
+    staged = with_parsed_json(df.withColumn(TEXT_COL, text), TEXT_COL)
+    text_col, parsed = F.col(TEXT_COL), F.col(PARSED_COL)
+    return staged.select(
+        "*", reject_reason(text_col, parsed).alias(REASON_COL), *incident_fields(text_col, parsed=parsed, only=fields)
+    ).drop(PARSED_COL)
 
 
 def fail_on_reject(df: DataFrame, what: Column) -> DataFrame:
@@ -41,20 +47,22 @@ def decode_messages(
     keep: tuple[str, ...] = MESSAGE_KEYS,
     payload: str = "payload",
     nan_mode: str = "token",
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Typed incidents from queue messages: ``keep`` columns plus the 28 fields.
+    """Typed incidents from queue messages: ``keep`` columns plus the 28 fields (or
+    only ``fields``).
 
     ``on_error="fail"`` raises on an undecodable payload; ``"quarantine"`` leaves such
     rows out (write them aside with :func:`rejected_messages`).
     """
-    decoded = with_decoded_payload(df, payload, nan_mode)
+    decoded = with_decoded_payload(df, payload, nan_mode, fields)
     if on_error == "fail":
         decoded = fail_on_reject(decoded, F.col(keep[0]) if keep else F.lit("?"))
     elif on_error == "quarantine":
         decoded = decoded.where(F.col(REASON_COL).isNull())
     else:
         raise ValueError(f"unknown on_error mode {on_error!r}; use 'fail' or 'quarantine'")
-    return decoded.select(*keep, *INCIDENT_FIELDS)
+    return decoded.select(*keep, *(fields or INCIDENT_FIELDS))
 
 
 def rejected_messages(df: DataFrame, payload: str = "payload", nan_mode: str = "token") -> DataFrame:
