@@ -35,8 +35,14 @@ def archive_rows(decoded: DataFrame, ts: str = "publish_time") -> DataFrame:
 
 
 def write_archive(decoded: DataFrame, root: str, batch_id: int, ts: str = "publish_time") -> None:
-    """Archive the records of stream batch ``batch_id``; rewriting it replaces it."""
-    write_for_batch(archive_rows(decoded, ts), root, batch_id, ARCHIVE_PARTITIONS)
+    """Archive the records of stream batch ``batch_id``; rewriting it replaces it.
+
+    Rows are rebalanced on the partition columns first, so each hour lands in few
+    files written in parallel, and adaptive execution splits an unusually large hour
+    across several tasks instead of one.
+    """
+    rows = archive_rows(decoded, ts).hint("rebalance", *ARCHIVE_PARTITIONS)
+    write_for_batch(rows, root, batch_id, ARCHIVE_PARTITIONS)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,7 @@ from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_bat
 from incidentflow.sinks.paths import path_exists
 from incidentflow.sinks.store import INGEST_COL, read_or_empty, with_ingest, write_for_batch
 from incidentflow.sinks.totals import TotalsStore
+from incidentflow.schema import INCIDENT_FIELDS
 from incidentflow.sources.feed import REASON_COL, with_decoded_payload
 
 MODES = ("batch", "all")
@@ -55,7 +56,9 @@ class FeedMetricsJob:
     """Archive, per-batch logs or running totals, and the stolen-or-unknown log.
 
     ``root`` holds the checkpoint and every output. ``on_step(batch_id, step)`` is
-    called after each completed write, for progress reporting.
+    called after each completed write, for progress reporting. A micro-batch that
+    arrives in fewer than ``min_partitions`` partitions (a topic or file with few
+    splits) is spread round-robin before the CPU-heavy decode.
     """
 
     def __init__(
@@ -66,6 +69,7 @@ class FeedMetricsJob:
         top_n: int = TOP_N,
         nan_mode: str = "token",
         on_step: Callable[[int, str], None] | None = None,
+        min_partitions: int | None = None,
     ):
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
@@ -75,6 +79,7 @@ class FeedMetricsJob:
         self.top_n = top_n
         self.nan_mode = nan_mode
         self.on_step = on_step
+        self.min_partitions = min_partitions
         self.checkpoint = f"{self.root}/checkpoint"
         self.archive = f"{self.root}/archive"
         self.quarantine = f"{self.root}/quarantine"
@@ -113,10 +118,19 @@ class FeedMetricsJob:
     # One micro-batch ---------------------------------------------------------------
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        staged = with_decoded_payload(messages, nan_mode=self.nan_mode).withColumn(
-            BATCH_COL, bt.batch_end_seconds(F.col("publish_time"))
-        )
-        staged = staged.persist()
+        messages = spread(messages, self.min_partitions)
+        decoded_all = with_decoded_payload(messages, nan_mode=self.nan_mode)
+        # Cache what the four outputs read: the decoded fields, and the raw payload
+        # only of rejected messages (the quarantine keeps them as received).
+        staged = decoded_all.select(
+            "message_id",
+            "publish_time",
+            "producer",
+            F.when(F.col(REASON_COL).isNotNull(), F.col("payload")).alias("payload"),
+            REASON_COL,
+            *INCIDENT_FIELDS,
+            bt.batch_end_seconds(F.col("publish_time")).alias(BATCH_COL),
+        ).persist()
         try:
             rejected = staged.where(F.col(REASON_COL).isNotNull()).select(
                 "message_id", "publish_time", "producer", "payload", F.col(REASON_COL).alias("reason")
@@ -244,6 +258,13 @@ class FeedMetricsJob:
         )
 
 
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` when it has fewer partitions."""
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     if timeout_s is None:

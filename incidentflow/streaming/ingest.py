@@ -33,7 +33,12 @@ class DecodeStreamJob:
         return with_decoded_lines(df)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self._decode(batch).persist()
+        decoded = self._decode(batch)
+        raw_only_if_rejected = [
+            F.when(F.col(REASON_COL).isNotNull(), F.col(c)).alias(c) if c not in self.keys else F.col(c)
+            for c in self.raw_cols
+        ]
+        staged = decoded.select(*raw_only_if_rejected, REASON_COL, *INCIDENT_FIELDS).persist()
         try:
             rejected = staged.where(F.col(REASON_COL).isNotNull()).select(
                 *self.raw_cols, F.col(REASON_COL).alias("reason")
