@@ -117,6 +117,14 @@ def city_counts(spark: SparkSession, tables: str) -> DataFrame:
     return count_by(incidents(spark, tables, keep=(), fields=("city_or_county",)), "city_or_county")
 
 
+def field_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Records per value of ``state`` and of ``city_or_county``, as ``(field, key, count)``."""
+    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("key")) for f in ("state", "city_or_county")])
+    exploded = decoded.select(F.explode(pairs).alias("_p")).select("_p.field", "_p.key")
+    return count_by(exploded, "field", "key")
+
+
 def leaderboard(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The N states and the N cities with the most records, ranked per field."""
     decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))

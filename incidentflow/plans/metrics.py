@@ -79,6 +79,11 @@ def label_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report", F.coalesce(mapping[F.col("report")], F.col("report")))
 
 
+def labelled_show_all(spark: SparkSession, tables: str) -> DataFrame:
+    """The running-totals report with each section under its display label."""
+    return label_reports(show_all(spark, tables))
+
+
 def dedupe_replayed_metric_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct rows of each per-batch log: rows equal in every column are replays."""
     parts = [
