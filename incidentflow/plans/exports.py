@@ -18,6 +18,11 @@ def _quarantine(spark: SparkSession, lines: DataFrame, job: str) -> None:
     rejected_export_lines(lines).write.mode("overwrite").parquet(new_job_dir(spark, f"{job}_quarantine"))
 
 
+def quarantined_export_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Export lines that do not decode, with file, line number, text and reason."""
+    return rejected_export_lines(read_export_lines(spark, tables))
+
+
 def json_scan_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Export lines decoded under the typed schema loaded from its schema document."""
     lines = read_export_lines(spark, tables)

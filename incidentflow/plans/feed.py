@@ -16,16 +16,22 @@ from incidentflow.functions.packed import indexed_entries, piece_value, pieces,
 from incidentflow.functions.status import counts_as_stolen_or_unknown, stolen_or_unknown
 from incidentflow.functions.text import decode_utf8, scrub_nan_literal, scrub_nan_token
 from incidentflow.functions.json_decode import field_names
+from incidentflow.operators.partitioning import spread
 from incidentflow.operators.ranking import count_by, top_n, top_n_per_group
 from incidentflow.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles, heavy_hitters
 from incidentflow.schema import INCIDENT_FIELDS, PARTICIPANT_FIELDS
 from incidentflow.sources.feed import TEXT_COL, decode_messages, payload_health, rejected_messages, with_decoded_payload
-from incidentflow.sources.tables import read_feed
+from incidentflow.sources import tables as stored
 from incidentflow.workspace import new_job_dir
 
 TOP_N = 10
 
 
+def read_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The feed, spread over the cluster when its files give fewer splits than cores."""
+    return spread(stored.read_feed(spark, tables), spark.sparkContext.defaultParallelism)
+
+
 def incidents(
     spark: SparkSession, tables: str, keep=("message_id", "publish_time"), fields: tuple[str, ...] | None = None
 ) -> DataFrame:

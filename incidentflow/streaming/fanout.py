@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from incidentflow.functions import batch_time as bt
 from incidentflow.functions.status import counts_as_stolen_or_unknown
+from incidentflow.operators.partitioning import spread
 from incidentflow.operators.ranking import top_n_per_group
 from incidentflow.sinks.archive import read_archive, write_archive
 from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_batches
@@ -258,13 +259,6 @@ class FeedMetricsJob:
         )
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` when it has fewer partitions."""
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
     if timeout_s is None:
