@@ -143,7 +143,8 @@ class FeedMetricsJob:
             write_archive(decoded, self.archive, batch_id)
             self._step(batch_id, "archive")
 
-            write_for_batch(self._deltas(decoded), self.deltas, batch_id)
+            deltas = self._deltas(decoded).withColumn(LOG_PARTITION, bt.format_batch_date(F.col(BATCH_COL)))
+            write_for_batch(deltas, self.deltas, batch_id, [LOG_PARTITION])
             self._step(batch_id, "deltas")
 
             touched = decoded.select(bt.format_batch_date(F.col(BATCH_COL)).alias(LOG_PARTITION)).distinct()
@@ -170,13 +171,19 @@ class FeedMetricsJob:
     def _batch_deltas(self, batch_id: int, touched: DataFrame) -> DataFrame:
         """Counts so far of every hourly batch on the days this micro-batch touched,
         over all micro-batches up to this one."""
-        stored = read_or_empty(self.spark, self.deltas, with_ingest(DELTA_SCHEMA))
-        stored = stored.where(F.col(INGEST_COL) <= batch_id).withColumn(
-            LOG_PARTITION, bt.format_batch_date(F.col(BATCH_COL))
-        )
-        stored = stored.join(touched, LOG_PARTITION, "left_semi")
+        stored = read_or_empty(self.spark, self.deltas, self._delta_schema())
+        # The join on the partition column lets dynamic partition pruning read only
+        # the touched days' folders.
+        stored = stored.where(F.col(INGEST_COL) <= batch_id).join(touched, LOG_PARTITION, "left_semi")
         return stored.groupBy("metric", BATCH_COL, "key").agg(F.sum("count").cast("long").alias("count"))
 
+    @staticmethod
+    def _delta_schema() -> T.StructType:
+        return T.StructType(
+            list(DELTA_SCHEMA.fields)
+            + [T.StructField(LOG_PARTITION, T.StringType()), T.StructField(INGEST_COL, T.LongType())]
+        )
+
     def _write_top_logs(self, batch_id: int, touched: DataFrame) -> None:
         counts = self._batch_deltas(batch_id, touched).where(F.col("metric").isin(*KEYS))
         top = top_n_per_group(counts, ["metric", BATCH_COL], "key", self.top_n)
@@ -240,7 +247,7 @@ class FeedMetricsJob:
     def batch_report(self) -> DataFrame:
         """Per hourly batch, what the job wrote: archived records, distinct states and
         cities, top-N log rows and the stolen-or-unknown count."""
-        deltas = read_or_empty(self.spark, self.deltas, with_ingest(DELTA_SCHEMA))
+        deltas = read_or_empty(self.spark, self.deltas, self._delta_schema())
         per_key = deltas.groupBy("metric", BATCH_COL, "key").agg(F.sum("count").alias("count"))
         per_batch = per_key.groupBy(BATCH_COL).agg(
             F.sum(F.when(F.col("metric") == "state", F.col("count"))).cast("long").alias("archived"),
