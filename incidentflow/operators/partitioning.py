@@ -12,6 +12,11 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     as it is, so no shuffle is added; a file with one row group or a queue topic with
     few partitions gets every core decoding instead of one.
     """
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    if not min_partitions:
+        return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    return df.repartition(min_partitions) if partitions < min_partitions else df

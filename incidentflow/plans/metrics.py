@@ -44,35 +44,47 @@ def summed_logs(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _total_row(spark: SparkSession, tables: str, with_time: bool) -> DataFrame:
-    total = stolen_or_unknown_total(spark, tables)
+def _total_row(stolen_log: DataFrame, with_time: bool) -> DataFrame:
+    total = sum_counts_total(stolen_log)
     cols = [F.lit("gun_stolen").alias("report"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("key"), "count"]
     if with_time:
         cols.append(F.lit(None).cast("string").alias("time"))
     return total.select(*cols)
 
 
-def show_batch(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
-    """Top states and cities by their summed per-batch top-10 counts, and the total
-    of the stolen-or-unknown log."""
+def batch_report(state_log: DataFrame, city_log: DataFrame, stolen_log: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Top states and cities by their summed per-batch top-N counts, and the total of
+    the stolen-or-unknown log, from the three logs of mode ``batch``."""
     parts = []
-    for key, table in KEYED_LOGS:
-        ranked = top_n(sum_counts_by_key(metric_table_scan(spark, tables, table), key), key, n)
+    for (key, _), log in zip(KEYED_LOGS, (state_log, city_log)):
+        ranked = top_n(sum_counts_by_key(log, key), key, n)
         parts.append(ranked.select(F.lit(key).alias("report"), "rank", F.col(key).alias("key"), "count"))
-    out = parts[0].unionByName(parts[1]).unionByName(_total_row(spark, tables, with_time=False))
+    out = parts[0].unionByName(parts[1]).unionByName(_total_row(stolen_log, with_time=False))
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 
-def show_all(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
+def totals_report(state_totals: DataFrame, city_totals: DataFrame, stolen_log: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top rows of the running totals as stored, and the total of the stolen-or-unknown log."""
     parts = []
-    for key, table in KEYED_TOTALS:
-        ranked = top_n(metric_table_scan(spark, tables, table), key, n, tiebreak="time")
+    for (key, _), totals in zip(KEYED_TOTALS, (state_totals, city_totals)):
+        ranked = top_n(totals, key, n, tiebreak="time")
         parts.append(ranked.select(F.lit(key).alias("report"), "rank", F.col(key).alias("key"), "count", "time"))
-    out = parts[0].unionByName(parts[1]).unionByName(_total_row(spark, tables, with_time=True))
+    out = parts[0].unionByName(parts[1]).unionByName(_total_row(stolen_log, with_time=True))
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 
+def show_batch(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
+    """The mode ``batch`` report over the stored logs in ``tables``."""
+    logs = [metric_table_scan(spark, tables, table) for _, table in KEYED_LOGS]
+    return batch_report(*logs, metric_table_scan(spark, tables, "gun_stolen_batch"), n=n)
+
+
+def show_all(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
+    """The mode ``all`` report over the stored running totals in ``tables``."""
+    totals = [metric_table_scan(spark, tables, table) for _, table in KEYED_TOTALS]
+    return totals_report(*totals, metric_table_scan(spark, tables, "gun_stolen_batch"), n=n)
+
+
 def label_reports(reports: DataFrame) -> DataFrame:
     """Replace report names by their display labels."""
     mapping = F.create_map(*[F.lit(x) for kv in REPORT_LABELS.items() for x in kv])

@@ -229,6 +229,16 @@ class FeedMetricsJob:
         )
         return parts[0].unionByName(parts[1]).unionByName(stolen)
 
+    def reports(self) -> DataFrame:
+        """The console reports over this job's own stores: summed top-N logs in mode
+        ``batch``, running totals in mode ``all``, each with the stolen-or-unknown total."""
+        from incidentflow.plans.metrics import batch_report, totals_report
+
+        stolen = read_log(self.spark, self.stolen_log, None)
+        if self.mode == "batch":
+            return batch_report(*[read_log(self.spark, self.logs[k], k) for k in KEYS], stolen)
+        return totals_report(*[self.totals[k].current() for k in KEYS], stolen)
+
     def archived(self) -> DataFrame:
         return read_archive(self.spark, self.archive)
 

@@ -7,6 +7,7 @@ checkpoints and outputs stay together and survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,18 @@ PACKAGE_DIR = "incidentflow"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder.
+
+    When none is configured and the master is local (executors share the driver's
+    file system), a fresh temporary folder is set as the checkpoint folder; on a
+    cluster a missing setting is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="incidentflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -74,6 +74,13 @@ def test_batch_mode_logs(spark, golden_feed, tmp_path):
     ]
     assert_same_rows(job.stored_metrics().collect(), expected)
     assert job.archived().count() == len(GOLDEN)
+    report = [
+        ("state", 1, "Utah", 3), ("state", 2, "Illinois", 2), ("state", 3, "Ohio", 2), ("state", 4, "Texas", 2),
+        ("state", 5, "Iowa", 1), ("city_or_county", 1, "Austin", 2), ("city_or_county", 2, "Provo", 2),
+        ("city_or_county", 3, "Springfield", 2), ("city_or_county", 4, "Ames", 1), ("city_or_county", 5, "Dayton", 1),
+        ("city_or_county", 6, "Ogden", 1), ("gun_stolen", 1, None, 5),
+    ]
+    assert_same_rows(job.reports().collect(), report)
     report = {r["time"]: r for r in job.batch_report().collect()}
     assert (report[T8]["archived"], report[T8]["states"], report[T8]["cities"], report[T8]["state_rows"]) == (5, 3, 4, 2)
 
@@ -89,6 +96,15 @@ def test_all_mode_totals(spark, golden_feed, tmp_path):
         ("gun_stolen", None, 3, T8), ("gun_stolen", None, 1, T10), ("gun_stolen", None, 1, T11),
     ]
     assert_same_rows(job.stored_metrics().collect(), expected)
+    report = [
+        ("state", 1, "Utah", 5, T11), ("state", 2, "Illinois", 2, T10), ("state", 3, "Ohio", 2, T8),
+        ("state", 4, "Texas", 2, T8), ("state", 5, "Iowa", 1, T10),
+        ("city_or_county", 1, "Provo", 4, T11), ("city_or_county", 2, "Springfield", 3, T10),
+        ("city_or_county", 3, "Austin", 2, T8), ("city_or_county", 4, "Ames", 1, T10),
+        ("city_or_county", 5, "Dayton", 1, T8), ("city_or_county", 6, "Ogden", 1, T11),
+        ("gun_stolen", 1, None, 5, None),
+    ]
+    assert_same_rows(job.reports().collect(), report)
 
 
 @pytest.mark.parametrize("mode", ["batch", "all"])
