@@ -321,15 +321,33 @@ def latest_record_per_incident(spark: SparkSession, tables: str) -> DataFrame:
 
 def casualty_totals_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Killed and injured per state, each incident once in its newest version and each
-    row without an incident id as an incident of its own."""
-    latest = latest_record_per_incident(spark, tables).select("state", "n_killed", "n_injured")
-    anonymous = incidents(
-        spark, tables, keep=(), fields=("incident_id", "state", "n_killed", "n_injured")
-    ).where(F.col("incident_id").isNull()).select("state", "n_killed", "n_injured")
-    return latest.unionByName(anonymous).groupBy("state").agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.coalesce(F.sum("n_killed"), F.lit(0)).cast("long").alias("killed"),
-        F.coalesce(F.sum("n_injured"), F.lit(0)).cast("long").alias("injured"),
+    row without an incident id as an incident of its own.
+
+    One decode and one grouping serve both kinds of row: rows with an id group by id
+    and keep their newest version; rows without one group by state and contribute
+    their row count and sums directly.
+    """
+    decoded = incidents(
+        spark, tables, keep=("message_id", "publish_time"), fields=("incident_id", "state", "n_killed", "n_injured")
+    )
+    anonymous = F.col("incident_id").isNull()
+    groups = decoded.groupBy("incident_id", F.when(anonymous, F.col("state")).alias("_anon_state")).agg(
+        F.max_by(F.struct("state", "n_killed", "n_injured"), F.struct("publish_time", "message_id")).alias("_newest"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("n_killed").alias("_killed"),
+        F.sum("n_injured").alias("_injured"),
+    )
+    keyed = F.col("incident_id").isNotNull()
+    per_group = groups.select(
+        F.when(keyed, F.col("_newest.state")).otherwise(F.col("_anon_state")).alias("state"),
+        F.when(keyed, F.lit(1)).otherwise(F.col("_rows")).alias("incidents"),
+        F.when(keyed, F.col("_newest.n_killed")).otherwise(F.col("_killed")).alias("killed"),
+        F.when(keyed, F.col("_newest.n_injured")).otherwise(F.col("_injured")).alias("injured"),
+    )
+    return per_group.groupBy("state").agg(
+        F.sum("incidents").cast("long").alias("incidents"),
+        F.coalesce(F.sum("killed"), F.lit(0)).cast("long").alias("killed"),
+        F.coalesce(F.sum("injured"), F.lit(0)).cast("long").alias("injured"),
     )
 
 
