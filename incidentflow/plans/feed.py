@@ -92,6 +92,17 @@ def decode_failures_by_producer(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def decode_trend_by_producer(spark: SparkSession, tables: str) -> DataFrame:
+    """Per producer and UTC arrival day: messages, rejected payloads and invalid UTF-8,
+    to spot a producer that starts sending bad messages."""
+    health = payload_health(read_feed(spark, tables)).withColumn("day", bt.utc_date(F.col("publish_time")))
+    return health.groupBy("producer", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
+        F.count(F.when(~F.col("valid_utf8"), 1)).alias("invalid_utf8"),
+    )
+
+
 # Batch time ----------------------------------------------------------------------
 
 
@@ -158,6 +169,21 @@ def top_cities_per_state(spark: SparkSession, tables: str, n: int = 5) -> DataFr
     return top_n_per_group(counts, "state", "city_or_county", n).select("state", "rank", "city_or_county", "count")
 
 
+def hot_key_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hourly batch, its largest state and that state's share of the batch's
+    records: the skew that sizes partitions and drives top-N truncation."""
+    counts = hourly_state_counts(spark, tables)
+    top = top_n_per_group(counts, "time", "state", 1)
+    totals = counts.groupBy("time").agg(F.sum("count").cast("long").alias("records"))
+    return top.join(totals, "time").select(
+        "time",
+        "records",
+        F.col("state").alias("top_state"),
+        F.col("count").alias("top_count"),
+        (F.col("count") / F.col("records")).alias("share"),
+    )
+
+
 def batch_vs_all_gap(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """Exact per-state totals against the lower bound that per-batch top-N lists give."""
     counts = hourly_state_counts(spark, tables)

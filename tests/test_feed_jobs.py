@@ -190,3 +190,31 @@ def test_export_scans(spark, case):
     loose = [(r["file_name"], r["line_no"], *[r[f] for f in FIELDS]) for r in B.export_lines(tables, loose=True)]
     assert_same_rows(exports.json_scan_loose(spark, tables).collect(), loose, "loose")
     assert_same_rows(exports.backfill_archive_from_exports(spark, tables).collect(), typed, "backfill")
+    import pyarrow.parquet as pq
+
+    bad = [
+        (r["file_name"], r["line_no"], r["line"])
+        for r in pq.read_table(f"{tables}/export_lines.parquet").to_pylist()
+        if B.clean_line(r["line"]).strip() != "" and B.parse_object(B.scrub_token(B.clean_line(r["line"]))) is None
+    ]
+    got = exports.quarantined_export_lines(spark, tables).select("file_name", "line_no", "text").collect()
+    assert_same_rows(got, bad, "export quarantine")
+
+
+def test_monitoring_jobs(spark, case):
+    tables, raw, dec = case
+    trend = defaultdict(lambda: [0, 0, 0])
+    for m in raw:
+        a = trend[(m["producer"], m["publish_time"].date())]
+        a[0] += 1
+        a[1] += B.decode_payload(m["payload"]) is None
+        try:
+            m["payload"].decode("utf-8")
+        except UnicodeDecodeError:
+            a[2] += 1
+    assert_same_rows(feed.decode_trend_by_producer(spark, tables).collect(), [(*k, *v) for k, v in trend.items()])
+    shares = []
+    for t, counts in B.per_batch_counts(dec, "state").items():
+        (_, key, top), total = B.ranked(counts, 1)[0], sum(counts.values())
+        shares.append((B.fmt_time(t), total, key, top, top / total))
+    assert_same_rows(feed.hot_key_share(spark, tables).collect(), shares)
