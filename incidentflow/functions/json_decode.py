@@ -26,7 +26,10 @@ from pyspark.sql import types as T
 
 from incidentflow.schema import INCIDENT_FIELDS, typed_incident_schema
 
-NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+# Variant kinds of JSON numbers, as ``schema_of_variant`` names them (decimals carry
+# their precision and scale, as in DECIMAL(2,1)).
+INTEGRAL_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+FRACTIONAL_KINDS = ["FLOAT", "DOUBLE"]
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 REJECT_EMPTY = "empty"
@@ -83,7 +86,7 @@ def _kind(value: Column) -> Column:
 
 def _convert(value: Column, text: Column, name: str, spark_type: T.DataType, loose: bool) -> Column:
     kind = _kind(value)
-    numeric = kind.rlike(NUMERIC_KIND)
+    numeric = kind.isin(*INTEGRAL_KINDS, *FRACTIONAL_KINDS) | kind.startswith("DECIMAL")
     if isinstance(spark_type, T.IntegerType):
         return F.when(numeric, F.try_variant_get(value, "$", "int"))
     if isinstance(spark_type, T.DoubleType):
