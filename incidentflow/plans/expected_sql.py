@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the stored tables
+"""SQL (DuckDB dialect) stating what some jobs return, over the stored tables
 registered as views under their own names. The test suite compares each job with
 its statement; sums are cast to BIGINT and nulls sort first as in the jobs."""
 

@@ -1,7 +1,7 @@
 """Schemas of the incident record, the queue feed, the export files and the metric tables.
 
-The incident record is a flat object of 28 nullable fields. Its typed form is the
-contract every decoder produces; the loose form keeps everything but
+The incident record is a flat object of 28 nullable fields. Its typed form is what
+every decoder produces; the loose form keeps everything but
 ``congressional_district`` as text so that badly typed values survive a scan.
 Both are also shipped as Spark ``StructType`` JSON documents under ``resources/``.
 """
