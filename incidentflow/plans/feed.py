@@ -64,13 +64,23 @@ def nan_literal_scrubbed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parsed_incidents(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed incidents with message_id and publish_time; rejected payloads set aside
-    in a quarantine folder under the shared root."""
-    feed = read_feed(spark, tables)
-    rejected_messages(feed).select("message_id", "payload", "reason").write.mode("overwrite").parquet(
-        new_job_dir(spark, "parse_quarantine")
+    """Typed incidents with message_id and publish_time, decoded in one pass that also
+    sets rejected payloads aside: both land in one table partitioned by ``outcome``,
+    and the decoded partition is read back."""
+    location = new_job_dir(spark, "parsed_feed")
+    decoded = with_decoded_payload(read_feed(spark, tables))
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("decoded")).otherwise(F.lit("rejected"))
+    routed = decoded.select(
+        "message_id",
+        "publish_time",
+        F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
+        "reject_reason",
+        *INCIDENT_FIELDS,
+        outcome.alias("outcome"),
     )
-    return decode_messages(feed, on_error="quarantine")
+    routed.write.partitionBy("outcome").parquet(location)
+    stored = spark.read.schema(routed.schema).parquet(location)
+    return stored.where(F.col("outcome") == "decoded").select("message_id", "publish_time", *INCIDENT_FIELDS)
 
 
 def quarantined_payloads(spark: SparkSession, tables: str) -> DataFrame:
