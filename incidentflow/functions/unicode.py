@@ -1,14 +1,15 @@
 """Unicode canonical forms of key text, for spotting keys that split by spelling.
 
 Spark has no NFC normalisation, so this is a vectorised pandas UDF; callers apply it
-to distinct values only.
+to distinct values only. The UDF body is built inside a function so that it is
+shipped to the Python workers by value and needs no package installed there.
 """
 
 from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,12 @@ def canonical_form(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).lower()
 
 
-@F.pandas_udf(T.StringType())
-def canonical_text(texts: pd.Series) -> pd.Series:
-    return texts.map(canonical_form)
+def canonical_text(texts: Column) -> Column:
+    """``canonical_form`` of every value of a string column."""
+
+    def canonical(values):
+        import unicodedata as ud
+
+        return values.map(lambda t: None if t is None else " ".join(ud.normalize("NFC", t).split()).lower())
+
+    return F.pandas_udf(canonical, T.StringType())(texts)
