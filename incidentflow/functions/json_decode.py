@@ -45,7 +45,10 @@ _NUMBER_LITERAL = (
 
 
 def number_literal(text: Column, field: str) -> Column:
-    """The JSON number written as the value of top-level ``field``, as its literal text."""
+    """The JSON number written as the value of ``field``, as its literal text.
+
+    The first key of that name in the text is taken, which is the top-level one
+    unless a nested object with the same key comes before it."""
     return F.regexp_extract(text, _NUMBER_LITERAL.format(field=field), 1)
 
 
