@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentflow.llm import chat, language, packing, token_counts, web_archive
+from incidentflow.llm import chat, decontamination, language, packing, token_counts, web_archive
 from incidentflow.llm.common import read_table, stored
 from incidentflow.workspace import new_job_dir
 
@@ -54,3 +54,16 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         "conv_id", F.col("turn").alias("seq"), F.lit("message").alias("event"), F.col("turn").alias("message"), "role", "text"
     )
     return chat.digests(stored(chat.transcripts(log), "transcripts"))
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and how much of them does?"""
+    found = decontamination.benchmark_hits(read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
