@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentflow.llm import chat, decontamination, language, packing, token_counts, web_archive
+from incidentflow.llm import (
+    chat,
+    decontamination,
+    language,
+    packing,
+    passages,
+    suffix_arrays,
+    suffix_trees,
+    token_counts,
+    vectors,
+    web_archive,
+)
 from incidentflow.llm.common import read_table, stored
 from incidentflow.workspace import new_job_dir
 
@@ -67,3 +78,20 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_without_repeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document less the words that repeat 50 words in a row of an earlier one."""
+    found = passages.without_repeats(read_table(spark, tables, "documents").select("doc_id", "text"), suffix_trees.search(window=50))
+    return found.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document less the bytes that repeat 50 bytes in a row of an earlier one."""
+    found = passages.without_repeats(read_table(spark, tables, "documents").select("doc_id", "text"), suffix_arrays.search(window=50))
+    return found.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Which embeddings of a label are nearly the same?"""
+    return vectors.near_duplicates(read_table(spark, tables, "embeddings"), similarity=0.98)
