@@ -54,8 +54,9 @@ def rarest_words(items: DataFrame, documents: DataFrame, window: int) -> DataFra
         documents.select(F.explode(F.filter("words", lambda word: one_of(known, word))).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n"))
-        .join(vocabulary, "word", "left_semi")
     )
+    if known is None:
+        counts = counts.join(vocabulary, "word", "left_semi")
     positions = windows.select("item", "window", F.posexplode("window").alias("offset", "word")).join(counts, "word", "left")
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "offset")).alias("rarest")
     return positions.groupBy("item", "window").agg(rarest).select("item", "window", "rarest.word", "rarest.offset")

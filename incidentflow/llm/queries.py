@@ -11,6 +11,7 @@ from incidentflow.llm import (
     chat,
     decontamination,
     language,
+    near_duplicates,
     packing,
     passages,
     suffix_arrays,
@@ -95,3 +96,8 @@ def documents_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFr
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Which embeddings of a label are nearly the same?"""
     return vectors.near_duplicates(read_table(spark, tables, "embeddings"), similarity=0.98)
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents share four fifths of their four-word shingles?"""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), threshold=0.8, shingle=4)

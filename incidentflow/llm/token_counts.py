@@ -61,7 +61,7 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 512, key: st
     table = documents.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = Encoder(tokenizer)
+        worker = Encoder.of_worker(tokenizer)
         cache = Cache(lambda piece: len(worker.encode_piece(piece)) // 4)
         frequent = table.value
 

@@ -19,7 +19,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # Blocks whose characters all Unicode versions in use class alike.
 UNSURE = regex.compile(r"[^\u0000-՗ -⁯₠-₿]")
 #: Entries that a worker's cache holds before it starts anew.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 800_000
 
 
 def byte_letters() -> dict[int, int]:
@@ -58,6 +58,16 @@ class Encoder:
         )
         self.pieces = Cache(self.encode_piece)
 
+    @classmethod
+    def of_worker(cls, path: str) -> Encoder:
+        """The encoder of this Python worker, whose caches serve all tasks that run there. It is
+        kept on the class, which workers share between tasks; never call this on the driver,
+        from where the class is sent."""
+        kept = cls.__dict__.get("kept")
+        if kept is None or kept[0] != path:
+            cls.kept = kept = (path, cls(path))
+        return kept[1]
+
     def encode_piece(self, piece: str) -> bytes:
         """Ids of ``piece`` after a space, or of any text, as 32-bit integers."""
         return self.encode_plain(" " + piece)
