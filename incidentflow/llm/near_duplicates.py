@@ -5,14 +5,15 @@ register of 16 bits: the number of leading zeros and the bits after them. Docume
 band of equal registers are candidates. Their registers, corrected for chance collisions,
 estimate the similarity, and what may reach the threshold is decided on the full sets.
 
-Documents with equal sets are compared once. Among candidates of a band, one document at a
-time is compared with the others, and those without a link to it go on to the next turn; so
-large groups take as many comparisons as they have members, and no link between groups is lost.
+Documents with equal sets are compared once. Among candidates of a band, one document is
+compared with the others first; where that links them, they need no comparison with each
+other, so large groups take as many as they have members. Those without a link go on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ SLACK = 0.15
 #: Documents that one is compared with at a time.
 TOGETHER = 256
 BLOCK_DOCUMENTS = 1 << 20
+#: Turns in which one document of each band is compared with the others. Then few have no
+#: link yet, and those are compared with all the rest of their band.
+TURNS = 2
+BLOCK_MEMBERS = 2048
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # For each register the order in which it borrows from the others if its bucket is empty.
 BORROW = np.random.default_rng(13).random((REGISTERS, REGISTERS)).argsort(axis=1).argsort(axis=1)
@@ -155,6 +160,45 @@ def confirm(threshold: float) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
+def confirmed(blocks: DataFrame, likely: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """The pairs (a, b) of ``likely`` whose full sets are similar enough. Each ``a`` is compared
+    in parts of about TOGETHER others, with sets made from the texts that pairs ask for."""
+    likely = stored(likely, "likely_pairs")
+    sizes = likely.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
+    part = F.pmod(F.xxhash64("b"), F.col("parts")).alias("part")
+    parts = likely.join(sizes, "a").select("a", part, F.col("b").alias("node"))
+    asked = parts.unionByName(parts.select("a", "part", F.col("a").alias("node")).distinct())
+    block = F.floor(F.col("node") / BLOCK_DOCUMENTS).alias("block")
+    asked = asked.groupBy(block).agg(F.collect_list(F.struct("a", "part", "node")).alias("asked"))
+    sets = blocks.join(asked, "block").mapInArrow(requested_sets(shingle), "a long, part long, node long, set binary")
+    compared = sets.groupBy("a", "part").applyInArrow(confirm(threshold), "a long, b long, linked boolean")
+    return stored(compared.where("linked").select("a", "b"), "document_links")
+
+
+def likely_among(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a band's members, one of them open, whose registers may reach the threshold.
+    Large bands meet in pairs of blocks."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    rows = members.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+
+    def meet(group: pa.Table) -> pa.Table:
+        own, node, is_open = (group[c].to_numpy() for c in ("own", "node", "open"))
+        values = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        left, right = (np.flatnonzero(own == group[c][0].as_py()) for c in ("first", "second"))
+        same = np.zeros((len(left), len(right)), np.uint8)
+        for a, b in zip(values[left].T, values[right].T, strict=True):
+            same += a[:, None] == b
+        a, b = np.nonzero(same >= (threshold - SLACK) * REGISTERS)
+        a, b = left[a], right[b]
+        use = (is_open[a] | is_open[b]) & (node[a] != node[b])
+        a, b = node[a[use]], node[b[use]]
+        return pa.table([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return rows.groupBy("band", "first", "second").applyInArrow(meet, "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``n_shingles`` (distinct ones of ``shingle`` words),
     ``component_id`` (smallest key that links lead to) and ``kept``, true for that document.
@@ -171,29 +215,25 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     banded = distinct.mapInArrow(bands, "band long, node long")
     several = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     waiting = stored(banded.join(several, "band").select("band", "node", F.lit(True).alias("open")), "band_members")
-    links = None
-    while True:
-        turn = waiting.groupBy("band").agg(F.min(F.when(F.col("open"), F.col("node"))).alias("a"), F.count("*").alias("members"))
-        turn = waiting.join(turn.where("a is not null and members > 1").select("band", "a"), "band").where("node <> a")
+    links = []
+    for _ in range(TURNS):
+        turn = waiting.groupBy("band").agg(F.min(F.when(F.col("open"), F.col("node"))).alias("a"))
+        turn = waiting.join(turn, "band").where("node <> a")
         pairs = turn.select("a", F.col("node").alias("b")).distinct()
         pairs = pairs.join(distinct.select(F.col("node").alias("a"), F.col("registers").alias("of_a")), "a")
         pairs = pairs.join(distinct.select(F.col("node").alias("b"), F.col("registers").alias("of_b")), "b")
-        likely = stored(pairs.mapInArrow(may_link(threshold), "a long, b long"), "likely_pairs")
-        parts = likely.select("a", F.col("b").alias("node"), F.floor(F.pmod(F.xxhash64("b"), F.lit(1 << 30))).alias("part"))
-        sizes = likely.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
-        parts = parts.join(sizes, "a").select("a", (F.col("part") % F.col("parts")).alias("part"), "node")
-        asked = parts.unionByName(parts.select("a", "part", F.col("a").alias("node")).distinct())
-        asked = asked.groupBy(F.floor(F.col("node") / BLOCK_DOCUMENTS).alias("block")).agg(F.collect_list(F.struct("a", "part", "node")).alias("asked"))
-        sets = blocks.join(asked, "block").mapInArrow(requested_sets(shingle), "a long, part long, node long, set binary")
-        found = stored(sets.groupBy("a", "part").applyInArrow(confirm(threshold), "a long, b long, linked boolean").where("linked").select("a", "b"), "document_links")
-        links = found if links is None else links.unionByName(found)
+        found = confirmed(blocks, pairs.mapInArrow(may_link(threshold), "a long, b long"), threshold, shingle)
+        links.append(found)
         tried = turn.join(found.select("a", F.col("b").alias("node"), F.lit(True).alias("linked")), ["a", "node"], "left")
-        left = tried.select("band", "node", (F.col("open") & F.col("linked").isNull()).alias("open"))
+        tried = tried.withColumn("linked", F.col("linked").isNotNull())
+        # Members are done when links lead from each to all others that are done.
+        done = F.max(F.col("linked") & ~F.col("open")) | F.min("open")
+        left = tried.join(tried.groupBy("band").agg(done.alias("joined")), "band")
+        left = left.select("band", "node", (F.col("open") & ~(F.col("linked") & F.col("joined"))).alias("open"))
         still = left.groupBy("band").agg(F.max("open").alias("some"), F.count("*").alias("members")).where("some and members > 1").select("band")
         waiting = stored(left.join(still, "band").select("band", "node", "open"), "band_members")
-        if waiting.isEmpty():
-            break
-    roots = components(links)
+    links.append(confirmed(blocks, likely_among(waiting.join(distinct, "node"), threshold), threshold, shingle))
+    roots = components(reduce(DataFrame.unionByName, links))
     grouped = classes.join(roots, F.col("class") == F.col("node"), "left").select(*equal, "least", F.coalesce("root", "class").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     results = grouped.join(smallest, "root").select(*equal, "component_id")
