@@ -33,6 +33,8 @@ Classify = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 LETTER_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 CHUNK = 1 << 17
+#: Groups of hashes or passages that a shuffle partition holds; a task takes one at a time.
+GROUPS = 4
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 LAST = np.iinfo(np.int64).max
 
@@ -322,7 +324,7 @@ def shared_hashes(group: pa.Table) -> pa.Table:
     rows = []
     for block, own in zip(group["block"].to_pylist(), codes, strict=True):
         own = own >> 1 << 1
-        own = own[np.isin(own, repeated)]
+        own = own[repeated[np.minimum(np.searchsorted(repeated, own), len(repeated) - 1)] == own] if len(repeated) else own[:0]
         if len(own):
             rows.append((group["bucket"][0].as_py(), block, own.tobytes()))
     return table(rows, "bucket block hashes", (pa.int32(), pa.int64(), pa.binary()))
@@ -335,7 +337,7 @@ def without_repeats(documents: DataFrame, search: Search) -> DataFrame:
     A null text is an empty one. Null keys come after all others; rows with equal keys do
     not make each other repeat. Texts shorter than the window stay whole.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = GROUPS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(text_blocks(documents, search.text), "text_blocks")
     fields = blocks.select("block", "lengths", "size", "texts")
     shared = fields.mapInArrow(search.send_hashes(buckets), "bucket int, block long, hashes binary")
