@@ -1,9 +1,8 @@
 """Strict decoding of one JSON object per text into the 28 incident fields.
 
-One JVM-side parse per text: ``try_parse_json("[" || text || "]")`` gives a variant
-that tells whether the text is exactly one JSON value (trailing content and
-concatenated values fail the wrapped parse, and a second array element betrays
-comma-separated values) and, per field, which JSON kind it holds and its value.
+One JVM-side parse per text, of an array that holds the text and an end mark, gives a
+variant that tells whether the text is exactly one JSON value (else the mark is not the
+second and last element) and, per field, which JSON kind it holds and its value.
 
 The object is cast once to a struct of per-field variants (one pass over its fields
 rather than a lookup per field). The variant normalises numbers (``3.0`` becomes
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incidentflow.schema import INCIDENT_FIELDS, typed_incident_schema
+from incidentflow.schema import typed_incident_schema
 
 # Variant kinds of JSON numbers, as ``schema_of_variant`` names them (decimals carry
 # their precision and scale, as in DECIMAL(2,1)).
@@ -44,19 +43,24 @@ _NUMBER_LITERAL = (
 )
 
 
-def number_literal(text: Column, field: str) -> Column:
-    """The JSON number written as the value of ``field``, as its literal text.
+def number_literal(text: Column, field: str, value: Column) -> Column:
+    """The JSON number written for ``field`` whose value is ``value``, as its literal text.
 
-    The first key of that name in the text is taken, which is the top-level one
-    unless a nested object with the same key comes before it."""
-    return F.regexp_extract(text, _NUMBER_LITERAL.format(field=field), 1)
+    Nested objects may have keys of that name too, so the number must also be equal; of
+    several, the last is taken, as for repeated keys."""
+    written = F.regexp_extract_all(text, F.lit(_NUMBER_LITERAL.format(field=field)), F.lit(1))
+    equal = F.filter(written, lambda number: number.try_cast("double") == value)
+    return F.coalesce(F.try_element_at(equal, F.lit(-1)), F.lit(""))
 
 
 PARSED_COL = "_json"
+# Follows the text in the parsed array. Only if it is the second element and the last is the
+# text one whole value: a bracket in the text would end the array before it.
+END = "~end~"
 
 
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
 
 
 def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
@@ -66,6 +70,8 @@ def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
     filters and projections (a filter on the reject reason would otherwise be pushed
     below the parse and re-run it); everything downstream reads the parsed column.
     """
+    # An object may repeat a key; its last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(text)).alias(PARSED_COL)))))
 
 
@@ -74,11 +80,12 @@ def reject_reason(text: Column, parsed: Column | None = None) -> Column:
 
     ``parsed`` is the text's column from :func:`with_parsed_json`, when present."""
     wrapped = _wrapped(text) if parsed is None else parsed
-    single = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    marked = F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == END, F.lit(False))
+    single = marked & F.variant_get(wrapped, "$[2]", "variant").isNull()
     is_object = text.rlike(JSON_OBJECT_START)
     return (
         F.when(text.isNull() | (F.trim(text, F.lit(" \t\r\n")) == ""), F.lit(REJECT_EMPTY))
-        .when(wrapped.isNull(), F.lit(REJECT_MALFORMED))
+        .when(wrapped.isNull() | ~marked & F.variant_get(wrapped, "$[1]", "variant").isNull(), F.lit(REJECT_MALFORMED))
         .when(~single | ~is_object, F.lit(REJECT_NOT_OBJECT))
     )
 
@@ -98,7 +105,7 @@ def _convert(value: Column, text: Column, name: str, spark_type: T.DataType, loo
         return F.when(kind == "BOOLEAN", F.variant_get(value, "$", "boolean"))
     if isinstance(spark_type, T.StringType):
         as_text = F.variant_get(value, "$", "string")
-        literal = number_literal(text, name)
+        literal = number_literal(text, name, F.try_variant_get(value, "$", "double"))
         number_text = F.when(literal != "", literal).otherwise(as_text)
         if loose:
             # Any non-null value as text: strings by content, numbers as written,
@@ -138,7 +145,3 @@ def incident_fields(
 def field_names(text: Column) -> Column:
     """Top-level field names of a JSON object text, in order (null for non-objects)."""
     return F.json_object_keys(text)
-
-
-def schema_field_names() -> list[str]:
-    return list(INCIDENT_FIELDS)

@@ -1,22 +1,22 @@
-"""Spreading thinly partitioned input before CPU-heavy per-row work."""
+"""Dealing input out anew before CPU-heavy per-row work, where the user asks for it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+#: Session setting with the number of partitions to decode the stored feed in.
+FEED_PARTITIONS = "incidentflow.feed.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` when it arrives in fewer partitions.
 
-    Input with at least that many splits (the normal case for large tables) is left
-    as it is, so no shuffle is added; a file with one row group or a queue topic with
-    few partitions gets every core decoding instead of one.
+def dealt(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt out over ``partitions``, or as it comes where that is None.
+
+    Worth its shuffle for input in few splits only, such as one file with one row group
+    or a queue topic with few partitions, so it is the caller's choice.
     """
-    if not min_partitions:
-        return df
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input as it is.
-        return df
-    return df.repartition(min_partitions) if partitions < min_partitions else df
+    return df if partitions is None else df.repartition(partitions)
+
+
+def feed_partitions(spark: SparkSession) -> int | None:
+    value = spark.conf.get(FEED_PARTITIONS, None)
+    return int(value) if value else None

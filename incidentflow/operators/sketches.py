@@ -18,7 +18,8 @@ SINGLE_LG_K = 16
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, out: str, lg_k: int = PER_GROUP_LG_K) -> DataFrame:
     """Per group value, the estimated number of distinct non-null ``value``s."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
+    # The sketch leaves empty text out, so it gets a hash instead.
+    sketch = F.hll_sketch_agg(F.when(F.col(value).isNotNull(), F.xxhash64(value)), lg_k)
     return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("long").alias(out))
 
 

@@ -16,8 +16,8 @@ from incidentflow.functions.packed import indexed_entries, piece_value, pieces,
 from incidentflow.functions.status import counts_as_stolen_or_unknown, stolen_or_unknown
 from incidentflow.functions.text import decode_utf8, scrub_nan_literal, scrub_nan_token
 from incidentflow.functions.json_decode import field_names
-from incidentflow.operators.partitioning import spread
-from incidentflow.operators.ranking import count_by, top_n, top_n_per_group
+from incidentflow.operators.partitioning import dealt, feed_partitions
+from incidentflow.operators.ranking import count_by, top_n_per_group
 from incidentflow.operators.sketches import approx_distinct, approx_distinct_by, approx_quantiles, heavy_hitters
 from incidentflow.schema import INCIDENT_FIELDS, PARTICIPANT_FIELDS
 from incidentflow.sources.feed import TEXT_COL, decode_messages, payload_health, rejected_messages, with_decoded_payload
@@ -28,8 +28,8 @@ TOP_N = 10
 
 
 def read_feed(spark: SparkSession, tables: str) -> DataFrame:
-    """The feed, spread over the cluster when its files give fewer splits than cores."""
-    return spread(stored.read_feed(spark, tables), spark.sparkContext.defaultParallelism)
+    """The feed, in as many partitions as the session's ``incidentflow.feed.partitions`` says."""
+    return dealt(stored.read_feed(spark, tables), feed_partitions(spark))
 
 
 def incidents(
@@ -154,12 +154,7 @@ def field_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The N states and the N cities with the most records, ranked per field."""
-    decoded = incidents(spark, tables, keep=(), fields=("state", "city_or_county"))
-    parts = []
-    for field in ("state", "city_or_county"):
-        ranked = top_n(count_by(decoded, field), field, n)
-        parts.append(ranked.select(F.lit(field).alias("field"), "rank", F.col(field).alias("key"), "count"))
-    return parts[0].unionByName(parts[1])
+    return top_n_per_group(field_counts(spark, tables), "field", "key", n).select("field", "rank", "key", "count")
 
 
 def hourly_state_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,7 +270,7 @@ def participant_rows(spark: SparkSession, tables: str) -> DataFrame:
     return exploded.select(
         "message_id",
         "idx",
-        F.when(age.rlike(r"^[0-9]+$"), age.try_cast("int")).alias("age"),
+        F.when(age.rlike(r"^[0-9]+\z"), age.try_cast("int")).alias("age"),
         values["participant_age_group"].alias("age_group"),
         values["participant_gender"].alias("gender"),
         values["participant_name"].alias("name"),

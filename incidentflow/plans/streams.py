@@ -88,8 +88,7 @@ def late_record_drop_by_watermark(spark: SparkSession, tables: str) -> DataFrame
 
 
 def dedupe_redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
-    unique = agg.redelivery_free(feed_stream(spark, tables))
-    return agg.run_append(spark, unique, new_job_dir(spark, "redelivery_free"))
+    return agg.run_redelivery_free(spark, feed_stream(spark, tables), new_job_dir(spark, "redelivery_free"))
 
 
 # Replay-safe stores written in batch ------------------------------------------------

@@ -34,14 +34,17 @@ def archive_rows(decoded: DataFrame, ts: str = "publish_time") -> DataFrame:
     )
 
 
-def write_archive(decoded: DataFrame, root: str, batch_id: int, ts: str = "publish_time") -> None:
+def write_archive(
+    decoded: DataFrame, root: str, batch_id: int, ts: str = "publish_time", writers: int | None = None, split: int = 1
+) -> None:
     """Archive the records of stream batch ``batch_id``; rewriting it replaces it.
 
-    Rows are rebalanced on the partition columns first, so each hour lands in few
-    files written in parallel, and adaptive execution splits an unusually large hour
-    across several tasks instead of one.
+    Hours are dealt out over ``writers`` tasks (the session's parallelism by default), each
+    hour in ``split`` parts, so that it lands in as many files.
     """
-    rows = archive_rows(decoded, ts).hint("rebalance", *ARCHIVE_PARTITIONS)
+    writers = writers or decoded.sparkSession.sparkContext.defaultParallelism
+    part = F.pmod(F.xxhash64("incident_id", "incident_url", "notes"), F.lit(split))
+    rows = archive_rows(decoded, ts).repartition(writers, *ARCHIVE_PARTITIONS, part)
     write_for_batch(rows, root, batch_id, ARCHIVE_PARTITIONS)
 
 

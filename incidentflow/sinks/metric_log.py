@@ -1,7 +1,6 @@
 """Per-batch metric logs: the top-N rows of each hourly batch and the per-batch
-stolen-or-unknown count, partitioned by the date of the batch time. A write always
-carries every batch of the days it touches, so rewriting replaces those days' rows
-instead of appending them again, with one folder per day rather than per hour."""
+stolen-or-unknown count, keyed by batch time, in one folder per day rather than per hour.
+Writing a batch again replaces its rows."""
 
 from __future__ import annotations
 
@@ -20,9 +19,13 @@ def log_schema(key: str | None) -> T.StructType:
 
 
 def write_log_batches(rows: DataFrame, path: str) -> None:
-    """Replace the log rows of every day present in ``rows`` (which carry ``batch_date``);
-    ``rows`` must hold every batch of those days."""
-    overwrite_partitions(rows, path, [LOG_PARTITION])
+    """Replace the log rows of every batch (``time``) present in ``rows``, which carry
+    ``batch_date``. Other batches of the same days are written again as they are."""
+    stored = read_or_empty(rows.sparkSession, path, rows.schema)
+    others = stored.join(rows.select(LOG_PARTITION).distinct(), LOG_PARTITION, "left_semi").join(
+        rows.select("time").distinct(), "time", "left_anti"
+    )
+    overwrite_partitions(rows.unionByName(others), path, [LOG_PARTITION])
 
 
 def read_log(spark: SparkSession, path: str, key: str | None) -> DataFrame:

@@ -52,7 +52,8 @@ def decode_export_lines(
 def rejected_export_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Non-blank export lines that do not decode: file_name, line_no, text and reason."""
     cleaned = df.withColumn("_clean", clean_export_line(F.col(line))).where(~is_blank(F.col("_clean")))
-    flagged = cleaned.select("*", reject_reason(scrub_nan(F.col("_clean"))).alias("reason"))
+    staged = with_parsed_json(cleaned.withColumn(TEXT_COL, scrub_nan(F.col("_clean"))), TEXT_COL)
+    flagged = staged.withColumn("reason", reject_reason(F.col(TEXT_COL), F.col(PARSED_COL)))
     return flagged.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col(line).alias("text"), "reason"
     )

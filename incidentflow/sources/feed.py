@@ -68,15 +68,17 @@ def decode_messages(
 def rejected_messages(df: DataFrame, payload: str = "payload", nan_mode: str = "token") -> DataFrame:
     """Messages whose payload does not decode, as received, with a reason label."""
     text = scrub_nan(decode_utf8(F.col(payload)), nan_mode)
-    flagged = df.select("*", reject_reason(text).alias("reason"))
-    return flagged.where(F.col("reason").isNotNull())
+    staged = with_parsed_json(df.withColumn(TEXT_COL, text), TEXT_COL)
+    flagged = staged.withColumn("reason", reject_reason(F.col(TEXT_COL), F.col(PARSED_COL)))
+    return flagged.where(F.col("reason").isNotNull()).drop(TEXT_COL, PARSED_COL)
 
 
 def payload_health(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Per message: whether its payload is rejected and whether it is valid UTF-8."""
     text = scrub_nan(decode_utf8(F.col(payload)))
-    return df.select(
+    staged = with_parsed_json(df.withColumn(TEXT_COL, text), TEXT_COL)
+    return staged.select(
         "*",
-        reject_reason(text).isNotNull().alias("rejected"),
+        reject_reason(F.col(TEXT_COL), F.col(PARSED_COL)).isNotNull().alias("rejected"),
         is_valid_utf8(F.col(payload)).alias("valid_utf8"),
-    )
+    ).drop(TEXT_COL, PARSED_COL)

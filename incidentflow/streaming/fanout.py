@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from incidentflow.functions import batch_time as bt
 from incidentflow.functions.status import counts_as_stolen_or_unknown
-from incidentflow.operators.partitioning import spread
+from incidentflow.operators.partitioning import dealt
 from incidentflow.operators.ranking import top_n_per_group
 from incidentflow.sinks.archive import read_archive, write_archive
 from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_batches
@@ -57,9 +57,9 @@ class FeedMetricsJob:
     """Archive, per-batch logs or running totals, and the stolen-or-unknown log.
 
     ``root`` holds the checkpoint and every output. ``on_step(batch_id, step)`` is
-    called after each completed write, for progress reporting. A micro-batch that
-    arrives in fewer than ``min_partitions`` partitions (a topic or file with few
-    splits) is spread round-robin before the CPU-heavy decode.
+    called after each completed write, for progress reporting. With ``partitions``,
+    each micro-batch is dealt out over that many before the CPU-heavy decode, which
+    helps where a topic or file comes in few splits.
     """
 
     def __init__(
@@ -70,7 +70,7 @@ class FeedMetricsJob:
         top_n: int = TOP_N,
         nan_mode: str = "token",
         on_step: Callable[[int, str], None] | None = None,
-        min_partitions: int | None = None,
+        partitions: int | None = None,
     ):
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
@@ -80,7 +80,7 @@ class FeedMetricsJob:
         self.top_n = top_n
         self.nan_mode = nan_mode
         self.on_step = on_step
-        self.min_partitions = min_partitions
+        self.partitions = partitions
         self.checkpoint = f"{self.root}/checkpoint"
         self.archive = f"{self.root}/archive"
         self.quarantine = f"{self.root}/quarantine"
@@ -119,7 +119,7 @@ class FeedMetricsJob:
     # One micro-batch ---------------------------------------------------------------
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        messages = spread(messages, self.min_partitions)
+        messages = dealt(messages, self.partitions)
         decoded_all = with_decoded_payload(messages, nan_mode=self.nan_mode)
         # Cache what the four outputs read: the decoded fields, and the raw payload
         # only of rejected messages (the quarantine keeps them as received).

@@ -19,8 +19,10 @@ def test_feed_scan_reads_only_the_payload(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_whole_table_top_n_is_take_ordered(spark, sf001):
-    assert "TakeOrderedAndProject" in _plan(feed.leaderboard(spark, sf001))
+def test_leaderboard_decodes_the_feed_once(spark, sf001):
+    plan = _plan(feed.leaderboard(spark, sf001))
+    assert plan.count("FileScan parquet") == 1
+    assert "WindowGroupLimit" in plan
 
 
 def test_per_batch_top_n_is_window_group_limit(spark, sf001):
