@@ -414,3 +414,22 @@ def approx_heavy_hitter_cities(spark: SparkSession, tables: str, share: float =
 def approx_batch_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     sizes = count_by(with_batch(incidents(spark, tables, keep=("publish_time",), fields=("state",))), "batch_end")
     return approx_quantiles(sizes.withColumnRenamed("count", "batch_rows"), "batch_rows", [0.5, 0.9, 0.99], "batch_rows")
+
+
+def late_arrivals_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hourly batch its deliveries, and how many came after one of a later batch had
+    arrived, to size reprocessing. The latest batch so far is found within each day of
+    arrival, and over the days before it, so no task gets the whole log."""
+    log = spark.read.parquet(f"{tables}/deliveries.parquet")
+    arrivals = log.groupBy("delivered_at", bt.batch_end_seconds(F.col("publish_time")).alias("batch")).agg(F.count("*").alias("n"))
+    day = F.floor(F.unix_seconds("delivered_at") / 86400)
+    moments = arrivals.groupBy("delivered_at", day.alias("day")).agg(F.max("batch").alias("latest"))
+    before = (Window.unboundedPreceding, -1)
+    days = moments.groupBy("day").agg(F.max("latest").alias("latest"))
+    days = days.select("day", F.max("latest").over(Window.orderBy("day").rowsBetween(*before)).alias("earlier_days"))
+    same_day = F.max("latest").over(Window.partitionBy("day").orderBy("delivered_at").rowsBetween(*before))
+    seen = moments.select("delivered_at", "day", same_day.alias("same_day")).join(days, "day")
+    seen = seen.select("delivered_at", F.greatest("same_day", "earlier_days").alias("seen"))
+    late = F.sum(F.when(F.col("batch") < F.col("seen"), F.col("n")).otherwise(0))
+    counts = arrivals.join(seen, "delivered_at").groupBy("batch").agg(F.sum("n").alias("deliveries"), late.alias("late"))
+    return counts.select(bt.format_batch_time(F.col("batch")).alias("time"), "deliveries", "late")

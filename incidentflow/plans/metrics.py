@@ -96,6 +96,11 @@ def labelled_show_all(spark: SparkSession, tables: str) -> DataFrame:
     return label_reports(show_all(spark, tables))
 
 
+def labelled_show_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """The per-batch report with each section under its display label."""
+    return label_reports(show_batch(spark, tables)).withColumnRenamed("report", "label")
+
+
 def dedupe_replayed_metric_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct rows of each per-batch log: rows equal in every column are replays."""
     parts = [

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentflow.operators.sketches import approx_distinct_by
+from incidentflow.plans.feed import late_arrivals_by_hour
+from incidentflow.plans.metrics import REPORT_LABELS, labelled_show_batch
 from incidentflow.sinks.archive import write_archive
 from incidentflow.sinks.metric_log import read_log, write_log_batches
 from incidentflow.sources.feed import decode_messages, rejected_messages
@@ -73,3 +75,26 @@ def test_a_large_hour_is_archived_by_several_tasks(spark, tmp_path):
     decoded = decode_messages(_messages(spark, texts).withColumn("publish_time", F.lit(dt.datetime(2026, 1, 5, 8, 30))))
     write_archive(decoded, str(tmp_path / "archive"), batch_id=0, writers=4, split=4)
     assert len(list((tmp_path / "archive").rglob("*.parquet"))) > 1
+
+
+def test_late_arrivals(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    rows = sorted(
+        (r.delivered_at, r.batch) for r in spark.read.parquet(f"{tables}/deliveries.parquet").select(
+            F.unix_seconds("delivered_at").alias("delivered_at"), (F.floor(F.unix_seconds("publish_time") / 3600) * 3600 + 3600).alias("batch")
+        ).collect()
+    )
+    expected, latest, pending = {}, 0, []
+    for k, (at, batch) in enumerate(rows):
+        if k and at != rows[k - 1][0]:
+            latest, pending = max(latest, *pending), []
+        pending.append(batch)
+        n, late = expected.get(batch, (0, 0))
+        expected[batch] = n + 1, late + (batch < latest)
+    named = {dt.datetime.fromtimestamp(b, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"): v for b, v in expected.items()}
+    assert {r.time: (r.deliveries, r.late) for r in late_arrivals_by_hour(spark, tables).collect()} == named
+
+
+def test_batch_report_has_labels(spark, data_dir):
+    rows = labelled_show_batch(spark, str(data_dir / "sf0.001")).collect()
+    assert {r.label for r in rows} == set(REPORT_LABELS.values()) and len(rows) == 21
