@@ -26,7 +26,7 @@ BATCH_COL = "batch_end"
 
 def run_metrics_job(spark: SparkSession, tables: str, mode: str, job: str) -> FeedMetricsJob:
     parallelism = spark.sparkContext.defaultParallelism
-    metrics_job = FeedMetricsJob(spark, new_job_dir(spark, job), mode=mode, min_partitions=parallelism)
+    metrics_job = FeedMetricsJob(spark, new_job_dir(spark, job), mode=mode, partitions=parallelism)
     run_to_end(metrics_job.start(feed_stream(spark, tables)))
     return metrics_job
 
