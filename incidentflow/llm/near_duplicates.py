@@ -5,9 +5,11 @@ register of 16 bits: the number of leading zeros and the bits after them. Docume
 band of equal registers are candidates. Their registers, corrected for chance collisions,
 estimate the similarity, and what may reach the threshold is decided on the full sets.
 
-Documents with equal sets are compared once. Among candidates of a band, one document is
-compared with the others first; where that links them, they need no comparison with each
-other, so large groups take as many as they have members. Those without a link go on.
+Documents with equal sets are compared once. Among candidates of a band, the document with
+the most candidates over all bands is compared with the others first: in a group of near
+copies it is the one that most others resemble. Where that links them, they need no comparison
+with each other, so large groups take as many as they have members. Those without a link go
+on, but only with documents that no chain of links leads to yet.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ SLACK = 0.15
 TOGETHER = 256
 BLOCK_DOCUMENTS = 1 << 20
 #: Turns in which one document of each band is compared with the others. Then few have no
-#: link yet, and those are compared with all the rest of their band.
+#: link yet, and those are compared with all of their band that links do not lead to.
 TURNS = 2
 BLOCK_MEMBERS = 2048
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -176,15 +178,15 @@ def confirmed(blocks: DataFrame, likely: DataFrame, threshold: float, shingle: i
 
 
 def likely_among(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a band's members, one of them open, whose registers may reach the threshold.
-    Large bands meet in pairs of blocks."""
+    """Pairs of a band's members, one of them open and with different roots, whose registers
+    may reach the threshold. Large bands meet in pairs of blocks."""
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
     rows = members.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
 
     def meet(group: pa.Table) -> pa.Table:
-        own, node, is_open = (group[c].to_numpy() for c in ("own", "node", "open"))
+        own, node, root, is_open = (group[c].to_numpy() for c in ("own", "node", "root", "open"))
         values = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         left, right = (np.flatnonzero(own == group[c][0].as_py()) for c in ("first", "second"))
         same = np.zeros((len(left), len(right)), np.uint8)
@@ -192,7 +194,7 @@ def likely_among(members: DataFrame, threshold: float) -> DataFrame:
             same += a[:, None] == b
         a, b = np.nonzero(same >= (threshold - SLACK) * REGISTERS)
         a, b = left[a], right[b]
-        use = (is_open[a] | is_open[b]) & (node[a] != node[b])
+        use = (is_open[a] | is_open[b]) & (root[a] != root[b])
         a, b = node[a[use]], node[b[use]]
         return pa.table([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -213,12 +215,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     classes = sketches.where("n > 0").groupBy(*equal).agg(F.min("node").alias("class"), F.min("key").alias("least"))
     distinct = sketches.join(classes.select(F.col("class").alias("node")), "node", "left_semi").select("node", "registers")
     banded = distinct.mapInArrow(bands, "band long, node long")
-    several = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
-    waiting = stored(banded.join(several, "band").select("band", "node", F.lit(True).alias("open")), "band_members")
+    several = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stored(banded.join(several, "band"), "shared_bands")
+    candidates = shared.groupBy("node").agg(F.sum("members").alias("candidates"))
+    waiting = stored(shared.join(candidates, "node").select("band", "node", "candidates", F.lit(True).alias("open")), "band_members")
     links = []
     for _ in range(TURNS):
-        turn = waiting.groupBy("band").agg(F.min(F.when(F.col("open"), F.col("node"))).alias("a"))
-        turn = waiting.join(turn, "band").where("node <> a")
+        first = F.max(F.when(F.col("open"), F.struct("candidates", "node")))["node"]
+        turn = waiting.join(waiting.groupBy("band").agg(first.alias("a")), "band").where("node <> a")
         pairs = turn.select("a", F.col("node").alias("b")).distinct()
         pairs = pairs.join(distinct.select(F.col("node").alias("a"), F.col("registers").alias("of_a")), "a")
         pairs = pairs.join(distinct.select(F.col("node").alias("b"), F.col("registers").alias("of_b")), "b")
@@ -229,11 +233,15 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
         # Members are done when links lead from each to all others that are done.
         done = F.max(F.col("linked") & ~F.col("open")) | F.min("open")
         left = tried.join(tried.groupBy("band").agg(done.alias("joined")), "band")
-        left = left.select("band", "node", (F.col("open") & ~(F.col("linked") & F.col("joined"))).alias("open"))
+        left = left.select("band", "node", "candidates", (F.col("open") & ~(F.col("linked") & F.col("joined"))).alias("open"))
         still = left.groupBy("band").agg(F.max("open").alias("some"), F.count("*").alias("members")).where("some and members > 1").select("band")
-        waiting = stored(left.join(still, "band").select("band", "node", "open"), "band_members")
-    links.append(confirmed(blocks, likely_among(waiting.join(distinct, "node"), threshold), threshold, shingle))
+        waiting = stored(left.join(still, "band").select("band", "node", "candidates", "open"), "band_members")
     roots = components(reduce(DataFrame.unionByName, links))
+    waiting = waiting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = waiting.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    likely = likely_among(waiting.join(apart, "band").join(distinct, "node"), threshold)
+    found = confirmed(blocks, likely, threshold, shingle)
+    roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     grouped = classes.join(roots, F.col("class") == F.col("node"), "left").select(*equal, "least", F.coalesce("root", "class").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     results = grouped.join(smallest, "root").select(*equal, "component_id")
