@@ -40,6 +40,11 @@ BLOCK_DOCUMENTS = 1 << 20
 #: link yet, and those are compared with all of their band that links do not lead to.
 TURNS = 2
 BLOCK_MEMBERS = 2048
+#: Where all of a band meet, more registers tell apart those just below the threshold; five
+#: standard deviations are less then. No least hash has the value of an empty one.
+FINE = 512
+FINE_SLACK = 0.09
+EMPTY = (1 << 16) - 1
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # For each register the order in which it borrows from the others if its bucket is empty.
 BORROW = np.random.default_rng(13).random((REGISTERS, REGISTERS)).argsort(axis=1).argsort(axis=1)
@@ -69,21 +74,26 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.nd
     return hashes[new], np.searchsorted(text[new], np.arange(len(n) + 1))
 
 
-def registers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Text x register. An empty bucket has the register of the first other one in its order
-    that is not empty, so small sets are compared as surely as large ones."""
+def least_hashes(hashes: np.ndarray, bounds: np.ndarray, buckets: int) -> np.ndarray:
+    """Text x register, EMPTY where a bucket has no hash."""
     n = np.diff(bounds)
     text = np.repeat(np.arange(len(n)), n)
     values = mixed(hashes * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1))
-    empty = np.uint64((1 << 64) - 1)
-    least = np.full(len(n) * REGISTERS, empty)
-    np.minimum.at(least, text * REGISTERS + (hashes % np.uint64(REGISTERS)).astype(np.int64), values)
-    least = least.reshape(-1, REGISTERS)
+    none = np.uint64((1 << 64) - 1)
+    least = np.full(len(n) * buckets, none)
+    np.minimum.at(least, text * buckets + (hashes % np.uint64(buckets)).astype(np.int64), values)
+    least = least.reshape(-1, buckets)
     zeros = 63 - np.floor(np.log2(np.maximum(1, least >> np.uint64(11)).astype(float))).astype(np.int64) - 11
     rest = (least << (zeros + 1).astype(np.uint64)) >> np.uint64(64 - MANTISSA)
-    out = (zeros.astype(np.uint16) << MANTISSA) | rest.astype(np.uint16)
-    for k in np.flatnonzero((least == empty).any(axis=1) & (n > 0)):
-        full = np.flatnonzero(least[k] != empty)
+    return np.where(least == none, np.uint16(EMPTY), (zeros.astype(np.uint16) << MANTISSA) | rest.astype(np.uint16))
+
+
+def registers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Text x register. An empty bucket has the register of the first other one in its order
+    that is not empty, so small sets are compared as surely as large ones."""
+    out = least_hashes(hashes, bounds, REGISTERS)
+    for k in np.flatnonzero((out == EMPTY).any(axis=1) & (np.diff(bounds) > 0)):
+        full = np.flatnonzero(out[k] != EMPTY)
         out[k] = out[k][full[BORROW[:, full].argmin(axis=1)]]
     return out
 
@@ -93,6 +103,12 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
 
 
+def fine_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The same from registers of which some are empty: those that are so in both say nothing."""
+    same = ((a == b) & (a != EMPTY)).sum(axis=1) / np.maximum(1, ((a != EMPTY) | (b != EMPTY)).sum(axis=1))
+    return (same - COLLISION) / (1 - COLLISION)
+
+
 def sketch(shingle: int) -> Callable:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,6 +162,20 @@ def requested_sets(shingle: int) -> Callable:
     return send
 
 
+def fine_registers(shingle: int) -> Callable:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                hashes, bounds = shingle_sets(*opened(row["lengths"], row["size"], row["texts"]), shingle)
+                for k in range(0, len(row["asked"]), 1000):
+                    nodes = row["asked"][k : k + 1000]
+                    sets = [hashes[bounds[i] : bounds[i + 1]] for i in (node % BLOCK_DOCUMENTS for node in nodes)]
+                    found = least_hashes(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), FINE)
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["node", "fine"])
+
+    return send
+
+
 def confirm(threshold: float) -> Callable[[pa.Table], pa.Table]:
     percent = round(threshold * 100)
 
@@ -195,6 +225,10 @@ def likely_among(members: DataFrame, threshold: float) -> DataFrame:
         a, b = np.nonzero(same >= (threshold - SLACK) * REGISTERS)
         a, b = left[a], right[b]
         use = (is_open[a] | is_open[b]) & (root[a] != root[b])
+        a, b = a[use], b[use]
+        fine = np.frombuffer(b"".join(group["fine"].to_pylist()), np.uint16).reshape(-1, FINE)
+        steps = [slice(k, k + TOGETHER * 16) for k in range(0, len(a), TOGETHER * 16)]
+        use = np.concatenate([np.zeros(0, bool), *(fine_estimate(fine[a[k]], fine[b[k]]) >= threshold - FINE_SLACK for k in steps)])
         a, b = node[a[use]], node[b[use]]
         return pa.table([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
@@ -239,7 +273,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     roots = components(reduce(DataFrame.unionByName, links))
     waiting = waiting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = waiting.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    likely = likely_among(waiting.join(apart, "band").join(distinct, "node"), threshold)
+    waiting = stored(waiting.join(apart, "band").select("band", "node", "root", "open"), "band_members")
+    block = F.floor(F.col("node") / BLOCK_DOCUMENTS).alias("block")
+    asked = waiting.select("node").distinct().groupBy(block).agg(F.collect_list("node").alias("asked"))
+    fine = blocks.join(asked, "block").mapInArrow(fine_registers(shingle), "node long, fine binary")
+    likely = likely_among(waiting.join(distinct, "node").join(fine, "node"), threshold)
     found = confirmed(blocks, likely, threshold, shingle)
     roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     grouped = classes.join(roots, F.col("class") == F.col("node"), "left").select(*equal, "least", F.coalesce("root", "class").alias("root"))
