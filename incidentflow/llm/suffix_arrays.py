@@ -13,7 +13,7 @@ SHORT = 24
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``data``, taken as a ring, sorted by what follows, compared over ``depth``
-    bytes or more; the known length doubles with each sort."""
+    bytes or more. Each sort joins as many ranks of the last one as fit in 64 bits, two or more."""
     n = len(data)
     padded = np.concatenate([data, np.resize(data, 8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
@@ -22,13 +22,17 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     known = 8
     while True:
         order = np.argsort(key)
-        ordered = key[order]
         if known >= depth:
             return order
+        ordered = key[order]
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.append(1, ordered[1:] != ordered[:-1]))
-        key = rank << np.uint64(32) | np.roll(rank, -known)
-        known *= 2
+        rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[:n])
+        bits = max(1, int(rank.max(initial=0)).bit_length())
+        key, joined = rank, 1
+        while (joined + 1) * bits <= 64 and joined * known < depth:
+            key = key << np.uint64(bits) | np.roll(rank, -joined * known)
+            joined += 1
+        known *= joined
 
 
 def prefix_intervals(transform: np.ndarray, length: int) -> np.ndarray:
