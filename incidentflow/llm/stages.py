@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentflow.llm import decontamination, language, near_duplicates, packing, passages, suffix_arrays
-from incidentflow.llm.common import read_table
+from incidentflow.llm.common import read_table, stored
 from incidentflow.llm.queries import tokenizer_file
 
 #: Repeated passages are dropped from this length on; 50 words are hardly ever shorter.
@@ -23,8 +23,9 @@ def in_known_language(spark: SparkSession, documents: DataFrame, tables: str) ->
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """One document, the first, of each group with four fifths of their five-word shingles in
-    common. Rows are told apart by their place in the table, so ids may repeat or be null."""
-    numbered = documents.withColumn(ROW, F.monotonically_increasing_id())
+    common. Rows are told apart by their place in the table, so ids may repeat or be null.
+    The places are stored, because a second reading may split the files in another way."""
+    numbered = stored(documents.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
     found = near_duplicates.near_duplicates(numbered, threshold=0.8, shingle=5, key=ROW)
     return numbered.join(found.where("kept").select(ROW), ROW, "left_semi").select(documents.columns)
 
