@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentflow.llm.common import stored
@@ -35,7 +35,9 @@ COLLISION = 1 / 3 / (1 << MANTISSA)
 SLACK = 0.15
 #: Documents that one is compared with at a time.
 TOGETHER = 256
-BLOCK_DOCUMENTS = 1 << 20
+#: A document's number has 23 bits for the input partition, 20 for the block in it and 20 for
+#: the place in the block.
+BLOCK_DOCUMENTS = PARTITION_BLOCKS = 1 << 20
 #: Turns in which one document of each band is compared with the others. Then few have no
 #: link yet, and those are compared with all of their band that links do not lead to.
 TURNS = 2
@@ -109,6 +111,15 @@ def fine_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (same - COLLISION) / (1 - COLLISION)
 
 
+def short_number(block: Column) -> Column:
+    """The number of a text block with fewer bits for its place in the input partition, so that
+    documents can be numbered inside it."""
+    place = block.bitwiseAND(F.lit((1 << 32) - 1))
+    return F.when(place < PARTITION_BLOCKS, F.shiftright(block, 32) * PARTITION_BLOCKS + place).otherwise(
+        F.raise_error(F.lit("an input partition has too many blocks of text; read the table in more partitions"))
+    )
+
+
 def sketch(shingle: int) -> Callable:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +254,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     more. Null and empty texts have no shingles and link with nothing.
     """
     blocks = stored(text_blocks(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text"), "text_blocks")
-    blocks = blocks.select("block", "lengths", "size", "texts", F.col("rows.key").alias("keys"))
+    blocks = blocks.select(short_number(F.col("block")).alias("block"), "lengths", "size", "texts", F.col("rows.key").alias("keys"))
     sketches = stored(blocks.mapInArrow(sketch(shingle), "node long, key long, n long, print1 long, print2 long, registers binary"), "sketches")
     equal = ["n", "print1", "print2"]
     classes = sketches.where("n > 0").groupBy(*equal).agg(F.min("node").alias("class"), F.min("key").alias("least"))
