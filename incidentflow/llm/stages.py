@@ -40,9 +40,11 @@ def without_repeated_passages(spark: SparkSession, documents: DataFrame, tables:
 
 
 def without_benchmark_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Documents without ten words in a row of a benchmark item. Those that share an id, or
-    have none, stay or go together."""
-    hits = decontamination.benchmark_hits(documents.select("doc_id", "text"), read_table(spark, tables, "benchmark"))
+    """Documents without ten words in a row of a benchmark item. Items of fewer words are left
+    out: they may be common words. Documents that share an id, or have none, stay or go together."""
+    benchmark = read_table(spark, tables, "benchmark")
+    items = benchmark.where(F.size(decontamination.words(F.col("text"))) >= decontamination.WINDOW)
+    hits = decontamination.benchmark_hits(documents.select("doc_id", "text"), items)
     hit = hits.where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
     return documents.join(hit, documents["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
 

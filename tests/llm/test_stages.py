@@ -17,3 +17,10 @@ def test_near_duplicates_go_when_files_are_split_anew(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == sorted(set(texts))
+
+
+def test_short_benchmark_items_remove_nothing(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Paris"), (2, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents = spark.createDataFrame([(1, "A day in Paris"), (2, f"They count {item} again")], "doc_id long, text string")
+    assert [row.doc_id for row in stages.without_benchmark_passages(spark, documents, str(tmp_path)).collect()] == [1]
