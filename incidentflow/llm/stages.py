@@ -16,8 +16,11 @@ ROW = "row in the table"
 
 
 def in_known_language(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told; those without text or letters go."""
+    """Documents whose language can be told; those without text or letters go. Where no document
+    has a label to learn from, all that have a letter stay."""
     model = language.fit(documents)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return language.identify(documents, model).where(F.col("lang_pred") != language.UNDETERMINED).select(documents.columns)
 
 

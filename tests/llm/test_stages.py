@@ -24,3 +24,9 @@ def test_short_benchmark_items_remove_nothing(spark, tmp_path):
     spark.createDataFrame([(1, "Paris"), (2, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     documents = spark.createDataFrame([(1, "A day in Paris"), (2, f"They count {item} again")], "doc_id long, text string")
     assert [row.doc_id for row in stages.without_benchmark_passages(spark, documents, str(tmp_path)).collect()] == [1]
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "Some words", None), (2, "é", None), (3, "12 !", None), (4, "", None), (5, None, "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in stages.in_known_language(spark, documents, "").collect()) == [1, 2]
