@@ -14,9 +14,11 @@ from incidentflow.llm import (
     near_duplicates,
     packing,
     passages,
+    search,
     suffix_arrays,
     suffix_trees,
     token_counts,
+    token_files,
     vectors,
     web_archive,
 )
@@ -101,3 +103,20 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents share four fifths of their four-word shingles?"""
     return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), threshold=0.8, shingle=4)
+
+
+def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document's token ids start in the corpus, how many they are and their checksum,
+    read back from the token files."""
+    path = new_job_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, tables, "documents"), path, tokenizer_file(), end_id=0)
+    found = token_files.read_documents(spark, path).select(
+        "part", "number", F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    return token_files.with_global_starts(found, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    segments = stored(search.index(read_table(spark, tables, "documents")), "search_index")
+    return search.search(segments, read_table(spark, tables, "benchmark"), n=10)

@@ -70,6 +70,11 @@ class Encoder:
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of ``piece`` after a space, or of any text, as 32-bit integers."""
+        # Most pieces are one word, or one with a mark behind it, and need no splitting.
+        if piece.isalpha():
+            return self.words.make(" " + piece)
+        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
+            return self.pieces[piece[:-1]] + self.words[piece[-1]]
         return self.encode_plain(" " + piece)
 
     def encode_plain(self, text: str) -> bytes:
