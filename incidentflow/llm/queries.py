@@ -14,6 +14,7 @@ from incidentflow.llm import (
     near_duplicates,
     packing,
     passages,
+    prefix_tree,
     search,
     suffix_arrays,
     suffix_trees,
@@ -120,3 +121,13 @@ def documents_for_benchmark_items(spark: SparkSession, tables: str) -> DataFrame
     """The ten documents that match each benchmark item best."""
     segments = stored(search.index(read_table(spark, tables, "documents")), "search_index")
     return search.search(segments, read_table(spark, tables, "benchmark"), n=10)
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, who shares it and what keeping it once saves."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    found = nodes.join(prefix_tree.ends_digests(ends), ["conv_id", "depth"], "left")
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))
+    return found.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"), digest.alias("ends_sha256")
+    )
