@@ -111,10 +111,8 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     read back from the token files."""
     path = new_job_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, tables, "documents"), path, tokenizer_file(), end_id=0)
-    found = token_files.read_documents(spark, path).select(
-        "part", "number", F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
-    return token_files.with_global_starts(found, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    found = token_files.with_global_starts(token_files.read_documents(spark, path, with_ids=False), path)
+    return found.select(F.col("key").alias("doc_id"), "start", F.col("length").alias("n_tokens"), F.col("crc32").alias("ids_crc32"))
 
 
 def documents_for_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:

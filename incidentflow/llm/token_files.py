@@ -14,6 +14,8 @@ All integers are little-endian, and every part starts at a multiple of eight byt
 
 from __future__ import annotations
 
+import itertools
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +36,7 @@ ROOM = BLOCK + int(COUNTS[0])
 #: A file is closed at the end of the document that brings it to so many ids.
 FILE_IDS = 4 << 20
 #: Blocks that are coded at a time.
-GROUP = 1024
+GROUP = 256
 
 HEADER_BYTES = 96
 #: Names and digits of the header's numbers: the writing task, the file's number there, and how
@@ -48,31 +50,35 @@ def coded_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     as it can; all blocks are worked on side by side."""
     n = -(-len(ids) // BLOCK)
     sizes = np.minimum(BLOCK, len(ids) - np.arange(n) * BLOCK)
-    table = np.zeros((n, ROOM), np.uint64)
+    table = np.zeros((n, ROOM), np.uint32)
     table[:, :BLOCK] = np.pad(ids, (0, n * BLOCK - len(ids))).reshape(n, BLOCK)
-    # Bits that the widest of the next 1, 2, 3 ... ids needs. What fits a dense word fits all less
-    # dense ones too, so the number of words that fit tells the densest.
-    exponents = table.astype(float).view(np.int64) >> 52
-    widest = np.maximum(exponents - 1022, 0).astype(np.uint8)
+    # Bits that the widest of the next 1, 2, 3 ... ids needs, from the exponents of real numbers.
+    # What fits a dense word fits all less dense ones too, so how many words fit tells the densest.
+    widest = np.maximum((table.astype(np.float32).view(np.int32) >> 23) - 126, 0).astype(np.uint8)
     selector, count = np.full((n, ROOM), 15, np.uint8), 1
     for s in range(14, -1, -1):
         more = int(COUNTS[s]) - count
-        widest[:, :-more] = np.maximum(widest[:, :-more], widest[:, more:])
-        selector -= widest <= int(WIDTHS[s])
+        np.maximum(widest[:, :-more], widest[:, more:], out=widest[:, :-more])
+        fits = widest <= int(WIDTHS[s])
+        if not fits[:, :BLOCK].any():
+            break
+        selector -= fits
         count += more
-    block, at, steps = np.arange(n), np.zeros(n, np.int64), []
+    taken, block, at, steps = COUNTS[selector].ravel(), np.arange(n) * ROOM, np.zeros(n, np.int64), []
     while (at < sizes).any():
         steps.append(at)
-        at = at + COUNTS[selector[block, np.minimum(at, BLOCK)]]
+        at = at + taken[block + np.minimum(at, BLOCK)]
     starts = np.array(steps, np.int64).reshape(len(steps), n).T
     used = starts < sizes[:, None]
-    first = (starts + block[:, None] * ROOM)[used]
+    first = (starts + block[:, None])[used]
     selectors, flat = selector.ravel()[first], table.ravel()
     words = selectors.astype(np.uint64) << np.uint64(60)
-    for s in np.unique(selectors):
+    for s in np.flatnonzero(np.bincount(selectors)):
         own = np.flatnonzero(selectors == s)
+        at, packed = first[own], words[own]
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
-            words[own] |= flat[first[own] + k] << np.uint64(k * WIDTHS[s])
+            packed |= flat[at + k].astype(np.uint64) << np.uint64(k * WIDTHS[s])
+        words[own] = packed
     return words, used.sum(axis=1)
 
 
@@ -84,10 +90,11 @@ def decoded_blocks(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     before = np.append(0, ends)[np.cumsum(lengths) - lengths]
     at = ends - COUNTS[selectors] + np.repeat(np.arange(len(lengths)) * ROOM - before, lengths)
     table = np.zeros(len(lengths) * ROOM, np.uint32)
-    for s in np.unique(selectors):
+    for s in np.flatnonzero(np.bincount(selectors)):
         own = np.flatnonzero(selectors == s)
+        first, packed, mask = at[own], words[own], np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s] if WIDTHS[s] else 0):
-            table[at[own] + k] = words[own] >> np.uint64(k * WIDTHS[s]) & np.uint64((1 << int(WIDTHS[s])) - 1)
+            table[first + k] = packed >> np.uint64(k * WIDTHS[s]) & mask
     return table.reshape(-1, ROOM)[:, :BLOCK].ravel()
 
 
@@ -146,9 +153,11 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(*(fields[1 + list(HEADER).index(name)].cast("long").alias(name) for name in ("part", "number", "ids")), "content")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """A row per stored document: the file it is in (``part``, ``number``), its ``key``, how many
-    ids of the file precede it (``start``), and its ``ids`` as 32-bit little-endian integers."""
+    ids of the file precede it (``start``), how many it has (``length``), their checksum (``crc32``,
+    of 32-bit little-endian integers) and, unless left out, these integers (``ids``)."""
+    schema = "part long, number long, key long, start long, length long, crc32 long" + (", ids binary" if with_ids else "")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,14 +170,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 offsets, words = np.split(rest, [-(-n // BLOCK) + 1])
                 words, taken = words.view("<u8"), np.diff(offsets)
                 groups = [decoded_blocks(words[offsets[k] : offsets[min(k + GROUP, len(taken))]], taken[k : k + GROUP]) for k in range(0, len(taken), GROUP)]
-                ends = np.append(0, np.cumsum(lengths))
-                ids = pa.Array.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(ends * 4), pa.py_buffer(np.concatenate(groups))])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(count, part)), pa.array(np.full(count, number)), pa.array(keys, mask=np.arange(count) < unnamed), pa.array(ends[:-1]), ids.cast(pa.binary())],
-                    ["part", "number", "key", "start", "ids"],
-                )
-
-    return stored_files(spark, path).select("content").mapInArrow(documents, "part long, number long, key long, start long, ids binary")
+                ids, ends = memoryview(np.concatenate(groups)).cast("B"), np.append(0, np.cumsum(lengths))
+                checksums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in itertools.pairwise(ends.tolist())]
+                columns = [np.full(count, part), np.full(count, number), pa.array(keys, mask=np.arange(count) < unnamed), ends[:-1], lengths, checksums]
+                if with_ids:
+                    columns.append(pa.Array.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(ends * 4), pa.py_buffer(ids)]).cast(pa.binary()))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [column.split()[0] for column in schema.split(", ")])
+
+    return stored_files(spark, path).select("content").mapInArrow(documents, schema)
 
 
 def with_global_starts(documents: DataFrame, path: str) -> DataFrame:
