@@ -9,7 +9,7 @@ rather than a lookup per field). The variant normalises numbers (``3.0`` becomes
 ``3``), so a number that lands in a text field takes its literal text from the raw
 JSON instead, and only on rows where that field holds a number. In text that parsed
 as JSON, a quote preceded by ``{`` or ``,`` and followed by the name, a closing
-quote and ``:`` can only open a key, so a plain search finds the field's number.
+quote and ``:`` can only open a key, so a plain search finds the numbers of that name.
 
 Conversion rules: integer fields take any JSON number truncated toward zero, double
 fields any number, boolean fields ``true``/``false``, text fields a string exactly or
@@ -36,9 +36,9 @@ REJECT_NOT_OBJECT = "not_an_object"
 REJECT_MALFORMED = "malformed_json"
 
 
-# The key of ``field`` in an object and the JSON number that is its value.
+# The key of ``field`` in an object, what precedes it, and the JSON number that is its value.
 _NUMBER_LITERAL = (
-    r'[{{,][ \t\r\n]*"{field}"[ \t\r\n]*:[ \t\r\n]*'
+    r'([{{,][ \t\r\n]*)"{field}"[ \t\r\n]*:[ \t\r\n]*'
     r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 )
 
@@ -46,11 +46,23 @@ _NUMBER_LITERAL = (
 def number_literal(text: Column, field: str, value: Column) -> Column:
     """The JSON number written for ``field`` whose value is ``value``, as its literal text.
 
-    Nested objects may have keys of that name too, so the number must also be equal; of
-    several, the last is taken, as for repeated keys."""
-    written = F.regexp_extract_all(text, F.lit(_NUMBER_LITERAL.format(field=field)), F.lit(1))
+    Nested objects may have keys of that name too, so the number must also be equal. Only where
+    equal numbers are written differently does it take a second parse to tell which is meant."""
+    pattern = F.lit(_NUMBER_LITERAL.format(field=field))
+    written = F.regexp_extract_all(text, pattern, F.lit(2))
     equal = F.filter(written, lambda number: number.try_cast("double") == value)
-    return F.coalesce(F.try_element_at(equal, F.lit(-1)), F.lit(""))
+    alike = F.size(F.array_distinct(equal)) <= 1
+    literal = F.when(alike, F.try_element_at(equal, F.lit(1))).otherwise(_outermost(text, field, pattern, written))
+    return F.coalesce(literal, F.lit(""))
+
+
+def _outermost(text: Column, field: str, pattern: Column, written: Column) -> Column:
+    """The one of the numbers ``written`` that is the object's own: with their places in the list
+    put in for the numbers, the object has the place of its own."""
+    before = F.regexp_extract_all(text, pattern, F.lit(1))
+    rest = F.split(text, _NUMBER_LITERAL.format(field=field), -1)
+    numbered = F.transform(rest, lambda part, k: F.concat(part, F.coalesce(F.concat(F.get(before, k), F.lit(f'"{field}":'), (k + 1).cast("string")), F.lit(""))))
+    return F.try_element_at(written, F.try_variant_get(F.try_parse_json(F.array_join(numbered, "")), f"$.{field}", "int"))
 
 
 PARSED_COL = "_json"

@@ -7,22 +7,13 @@ shipped to the Python workers by value and needs no package installed there.
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def canonical_form(text: str | None) -> str | None:
-    """NFC, outer white space trimmed, inner runs made one space, then lower case."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).lower()
-
-
 def canonical_text(texts: Column) -> Column:
-    """``canonical_form`` of every value of a string column."""
+    """NFC, outer white space trimmed, inner runs made one space, then lower case; null stays null."""
 
     def canonical(values):
         import unicodedata as ud

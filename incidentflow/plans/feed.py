@@ -208,7 +208,7 @@ def batch_vs_all_gap(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFr
 
 def status_matches(spark: SparkSession, tables: str) -> DataFrame:
     decoded = incidents(spark, tables, keep=("message_id",), fields=("incident_id", "gun_stolen"))
-    return decoded.where(stolen_or_unknown(F.col("gun_stolen"))).select("message_id", "incident_id", "gun_stolen")
+    return decoded.where(stolen_or_unknown(F.col("gun_stolen"), final_break=True)).select("message_id", "incident_id", "gun_stolen")
 
 
 def stolen_or_unknown_count(spark: SparkSession, tables: str) -> DataFrame:

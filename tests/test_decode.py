@@ -11,13 +11,17 @@ from incidentflow.sources.feed import decode_messages, rejected_messages
 KEEP = ["0::Unknown", "0::Stolen", "0::Not-stolen||1::Stolen", "0::Stolen||1::Not-stolen", "0::Unknown||1::Unknown",
         "0::Stolen||", "::Stolen", "0::x::Stolen", "a\n0::Stolen"]
 DROP = ["0::Not-stolen", "0:Stolen|1:Unknown", "0::Stolen|1::Not-stolen", "0::stolen", "0::StolenX", "0::Stolen ",
-        "Stolen", "", None, "0::Stolen\n"]
+        "Stolen", "", None]
+# Whether these pass depends on whether a line break may end the text.
+BROKEN = ["0::Stolen\n", "0::Unknown\r\n", "0::Stolen\u2028", "0::Stolen\u0085", "0::Unknown\r"]
+BROKEN_TWICE = ["0::Stolen\n\n", "0::Stolen\r\r", "0::Stolen\n\r", "0::Stolen \n"]
 
 
-def test_status_truth_table(spark):
-    rows = [(v, True) for v in KEEP] + [(v, False) for v in DROP]
+@pytest.mark.parametrize("final_break", [True, False])
+def test_status_truth_table(spark, final_break):
+    rows = [(v, True) for v in KEEP] + [(v, False) for v in DROP + BROKEN_TWICE] + [(v, final_break) for v in BROKEN]
     df = spark.createDataFrame(rows, "g string, want boolean")
-    got = df.select("g", "want", stolen_or_unknown(F.col("g")).alias("got")).collect()
+    got = df.select("g", "want", stolen_or_unknown(F.col("g"), final_break).alias("got")).collect()
     assert [r.g for r in got if r.got != r.want] == []
 
 
@@ -56,6 +60,19 @@ def test_field_conversions(spark):
     assert reasons[8] == reasons[9] == "empty"
 
 
+def test_numbers_keep_their_own_text(spark):
+    # Made-up payloads whose nested objects repeat a field's name.
+    payloads = {
+        b'{"n_guns_involved":2.0,"extra":{"n_guns_involved":2}}': "2.0",
+        b'{"extra":{"n_guns_involved":2.0}, "n_guns_involved" : 2, "more":[{ "n_guns_involved":2.00}]}': "2",
+        b'{"n_guns_involved":2.0,"n_guns_involved":2.00,"extra":{"n_guns_involved":2e0}}': "2.00",
+        b'{"extra":{"n_guns_involved":2},"n_guns_involved":"2.0"}': "2.0",
+        b'{"extra":{"n_guns_involved":2}}': None,
+    }
+    rows = decode_messages(_feed(spark, list(payloads)), on_error="quarantine").collect()
+    assert [r.n_guns_involved for r in sorted(rows, key=lambda r: r.message_id)] == list(payloads.values())
+
+
 def test_fail_mode_raises(spark):
     feed = _feed(spark, [b'{"incident_id": 1}', b'{"incident_id": 2'])
     with pytest.raises(Exception, match="undecodable"):
