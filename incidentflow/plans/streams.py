@@ -11,6 +11,7 @@ from incidentflow.functions import batch_time as bt
 from incidentflow.operators.ranking import count_by, top_n_per_group
 from incidentflow.plans.feed import incidents
 from incidentflow.sinks.archive import read_archive, write_archive
+from incidentflow.sinks.compaction import CompactedArchive
 from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_batches
 from incidentflow.sinks.totals import TotalsStore
 from incidentflow.sources.feed import decode_messages
@@ -110,6 +111,16 @@ def archive_hourly_counts(spark: SparkSession, tables: str) -> DataFrame:
     return read_archive(spark, root).groupBy("batch_date", "batch_hour").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def compact_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the hourly archive's files into few per day, twice, and report what each day holds."""
+    root = new_job_dir(spark, "compacted_archive")
+    write_archive(incidents(spark, tables), f"{root}/archive", batch_id=0)
+    archive = CompactedArchive(spark, f"{root}/archive", f"{root}/merged")
+    for _ in range(2):
+        archive.compact()
+    return archive.report()
+
+
 def _hourly_top_rows(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     decoded = incidents(spark, tables, keep=("publish_time",), fields=("state",)).withColumn(
         BATCH_COL, bt.batch_end_seconds(F.col("publish_time"))
