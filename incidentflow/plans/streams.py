@@ -88,6 +88,12 @@ def late_record_drop_by_watermark(spark: SparkSession, tables: str) -> DataFrame
     return agg.run_append(spark, daily, new_job_dir(spark, "finalised_daily_counts"))
 
 
+def mass_casualty_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """One alert per incident with four or more people killed or injured."""
+    alerts = agg.casualty_alerts(_decoded_feed_stream(spark, tables), least=4)
+    return agg.run_append(spark, alerts, new_job_dir(spark, "casualty_alerts"))
+
+
 def dedupe_redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
     return agg.run_redelivery_free(spark, feed_stream(spark, tables), new_job_dir(spark, "redelivery_free"))
 
