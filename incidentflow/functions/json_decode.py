@@ -25,10 +25,7 @@ from pyspark.sql import types as T
 
 from incidentflow.schema import typed_incident_schema
 
-# Variant kinds of JSON numbers, as ``schema_of_variant`` names them (decimals carry
-# their precision and scale, as in DECIMAL(2,1)).
-INTEGRAL_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-FRACTIONAL_KINDS = ["FLOAT", "DOUBLE"]
+REASON_COL = "reject_reason"
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 REJECT_EMPTY = "empty"
@@ -36,36 +33,8 @@ REJECT_NOT_OBJECT = "not_an_object"
 REJECT_MALFORMED = "malformed_json"
 
 
-# The key of ``field`` in an object, what precedes it, and the JSON number that is its value.
-_NUMBER_LITERAL = (
-    r'([{{,][ \t\r\n]*)"{field}"[ \t\r\n]*:[ \t\r\n]*'
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
-)
-
-
-def number_literal(text: Column, field: str, value: Column) -> Column:
-    """The JSON number written for ``field`` whose value is ``value``, as its literal text.
-
-    Nested objects may have keys of that name too, so the number must also be equal. Only where
-    equal numbers are written differently does it take a second parse to tell which is meant."""
-    pattern = F.lit(_NUMBER_LITERAL.format(field=field))
-    written = F.regexp_extract_all(text, pattern, F.lit(2))
-    equal = F.filter(written, lambda number: number.try_cast("double") == value)
-    alike = F.size(F.array_distinct(equal)) <= 1
-    literal = F.when(alike, F.try_element_at(equal, F.lit(1))).otherwise(_outermost(text, field, pattern, written))
-    return F.coalesce(literal, F.lit(""))
-
-
-def _outermost(text: Column, field: str, pattern: Column, written: Column) -> Column:
-    """The one of the numbers ``written`` that is the object's own: with their places in the list
-    put in for the numbers, the object has the place of its own."""
-    before = F.regexp_extract_all(text, pattern, F.lit(1))
-    rest = F.split(text, _NUMBER_LITERAL.format(field=field), -1)
-    numbered = F.transform(rest, lambda part, k: F.concat(part, F.coalesce(F.concat(F.get(before, k), F.lit(f'"{field}":'), (k + 1).cast("string")), F.lit(""))))
-    return F.try_element_at(written, F.try_variant_get(F.try_parse_json(F.array_join(numbered, "")), f"$.{field}", "int"))
-
-
 PARSED_COL = "_json"
+OBJECT_COL = "_object"
 # Follows the text in the parsed array. Only if it is the second element and the last is the
 # text one whole value: a bracket in the text would end the array before it.
 END = "~end~"
@@ -102,56 +71,57 @@ def reject_reason(text: Column, parsed: Column | None = None) -> Column:
     )
 
 
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
-def _convert(value: Column, text: Column, name: str, spark_type: T.DataType, loose: bool) -> Column:
-    kind = _kind(value)
-    numeric = kind.isin(*INTEGRAL_KINDS, *FRACTIONAL_KINDS) | kind.startswith("DECIMAL")
-    if isinstance(spark_type, T.IntegerType):
-        return F.when(numeric, F.try_variant_get(value, "$", "int"))
-    if isinstance(spark_type, T.DoubleType):
-        return F.when(numeric, F.try_variant_get(value, "$", "double"))
-    if isinstance(spark_type, T.BooleanType):
-        return F.when(kind == "BOOLEAN", F.variant_get(value, "$", "boolean"))
-    if isinstance(spark_type, T.StringType):
-        as_text = F.variant_get(value, "$", "string")
-        literal = number_literal(text, name, F.try_variant_get(value, "$", "double"))
-        number_text = F.when(literal != "", literal).otherwise(as_text)
-        if loose:
-            # Any non-null value as text: strings by content, numbers as written,
-            # booleans and nested values by their JSON text.
-            return F.when(numeric, number_text).when(kind != "VOID", as_text)
-        return F.when(kind == "STRING", as_text).when(numeric, number_text)
-    raise TypeError(f"unsupported incident field type {spark_type}")
-
-
-def incident_fields(
-    text: Column,
-    schema: T.StructType | None = None,
-    loose: bool = False,
-    parsed: Column | None = None,
-    only: list[str] | tuple[str, ...] | None = None,
-) -> list[Column]:
-    """The incident fields of ``schema`` decoded from JSON ``text``, one column each.
-
-    ``text`` must already be scrubbed of bare NaN tokens. Rows whose text is not one
-    JSON object give nulls here; pair with :func:`reject_reason` to tell them apart.
-    With ``loose`` set, text fields take any non-null JSON value as its text, so
-    booleans and nested values survive too. ``only`` restricts decoding to the
-    named fields, so a job pays only for the fields it reads.
+# The fields' conversions are written as SQL text: as columns they would take thousands of calls
+# to the JVM, which every micro-batch of a stream would repeat.
+_NUMERIC = "({kind} in ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') or startswith({kind}, 'DECIMAL'))"
+# What precedes a key of the field's name in an object, and the JSON number that is its value.
+_NUMBER = r"""([{{,][ \t\r\n]*)"{field}"[ \t\r\n]*:[ \t\r\n]*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"""
+_WRITTEN = "regexp_extract_all({text}, r'{number}', 2)"
+# Nested objects may have keys of the same name, so the number must also be equal.
+_EQUAL = "filter({written}, x -> try_cast(x as double) = try_variant_get({value}, '$', 'double'))"
+# Only where equal numbers are written differently does it take a second parse: with their places
+# in the list put in for the numbers, the object has the place of its own.
+_NUMBERED = """array_join(transform(split({text}, r'{number}', -1), (part, k) -> part || coalesce(
+    get(regexp_extract_all({text}, r'{number}', 1), k) || '"{field}":' || (k + 1), '')), '')"""
+_LITERAL = """coalesce(case when size(array_distinct({equal})) <= 1 then try_element_at({equal}, 1)
+    else try_element_at({written}, try_variant_get(try_parse_json({numbered}), '$.{field}', 'int')) end, {string})"""
+
+
+def _conversion(field: T.StructField, text: str, loose: bool) -> str:
+    value = f"{OBJECT_COL}.`{field.name}`"
+    kind = f"schema_of_variant({value})"
+    numeric = _NUMERIC.format(kind=kind)
+    if isinstance(field.dataType, (T.IntegerType, T.DoubleType)):
+        return f"case when {numeric} then try_variant_get({value}, '$', '{field.dataType.simpleString()}') end"
+    if isinstance(field.dataType, T.BooleanType):
+        return f"case when {kind} = 'BOOLEAN' then variant_get({value}, '$', 'boolean') end"
+    if isinstance(field.dataType, T.StringType):
+        names = {"text": text, "field": field.name, "value": value, "number": _NUMBER.format(field=field.name), "string": f"variant_get({value}, '$', 'string')"}
+        names["written"] = _WRITTEN.format(**names)
+        names["equal"] = _EQUAL.format(**names)
+        names["numbered"] = _NUMBERED.format(**names)
+        # Loose text fields also take booleans and nested values, by their JSON text.
+        other = f"{kind} <> 'VOID'" if loose else f"{kind} = 'STRING'"
+        return f"case when {numeric} then {_LITERAL.format(**names)} when {other} then {names['string']} end"
+    raise TypeError(f"unsupported incident field type {field.dataType}")
+
+
+def with_incident_fields(
+    df: DataFrame, text: str, schema: T.StructType | None = None, loose: bool = False, only: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """Add the reject reason and the incident fields of ``schema`` to ``df``, which has the column
+    ``text`` and its parsed form from :func:`with_parsed_json`; the latter goes.
+
+    ``text`` must already be scrubbed of bare NaN tokens. Rows whose text is not one JSON object
+    have nulls. With ``loose`` set, text fields take any non-null JSON value as its text, so
+    booleans and nested values survive too. ``only`` restricts decoding to the named fields, so
+    a job pays only for the fields it reads.
     """
-    schema = schema or typed_incident_schema()
-    if only is not None:
-        schema = T.StructType([f for f in schema.fields if f.name in set(only)])
-    holder = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields])
-    obj = F.try_variant_get(_wrapped(text) if parsed is None else parsed, "$[0]", holder.simpleString())
-    cols = []
-    for field in schema.fields:
-        value = obj[field.name]
-        cols.append(_convert(value, text, field.name, field.dataType, loose).alias(field.name))
-    return cols
+    fields = [f for f in schema or typed_incident_schema() if only is None or f.name in only]
+    holder = T.StructType([T.StructField(f.name, T.VariantType()) for f in fields]).simpleString()
+    reason = reject_reason(F.col(text), F.col(PARSED_COL)).alias(REASON_COL)
+    split = df.select("*", reason, F.try_variant_get(PARSED_COL, "$[0]", holder).alias(OBJECT_COL)) if fields else df.select("*", reason)
+    return split.select("*", *[F.expr(_conversion(f, text, loose)).alias(f.name) for f in fields]).drop(PARSED_COL, OBJECT_COL)
 
 
 def field_names(text: Column) -> Column:

@@ -28,17 +28,19 @@ def approx_distinct(df: DataFrame, value: str, out: str, lg_k: int = SINGLE_LG_K
     return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias(out))
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Key values held by at least ``share`` of all rows, with their counts.
+def heavy_hitters(df: DataFrame, key: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """Key values held by at least ``share`` of all rows, with their estimated counts.
 
-    The per-key counts are combined map-side before the shuffle, so memory is bounded
-    by the distinct keys per partition; the total is a second aggregate over the same
-    scan, planned as a scalar subquery. The counts are exact, which is within any
-    allowed error.
+    One aggregate over one scan: a sketch of frequent items in each task, then merged. It tracks
+    up to ``tracked`` values, which bounds its memory, and counts to within ``3.5 / tracked`` of
+    all rows. So no value with ``share`` is missed, and none with under half of it is listed.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("count") >= total * F.lit(share))
+    # The sketch leaves null out, so values get a mark before them.
+    marked = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    most = min(tracked, int(4 / share))
+    top = df.select(marked.alias("value")).agg(F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top"), F.count("*").alias("rows"))
+    found = top.select("rows", F.inline("top")).where(F.col("count") >= F.col("rows") * F.lit(0.75 * share))
+    return found.select(F.when(F.col("item") != "", F.substring("item", 2, 1 << 30)).alias(key), "count")
 
 
 def approx_quantiles(df: DataFrame, value: str, quantiles: list[float], out: str, accuracy: int = 10_000) -> DataFrame:

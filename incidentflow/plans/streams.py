@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from incidentflow.functions import batch_time as bt
 from incidentflow.operators.ranking import count_by, top_n_per_group
-from incidentflow.plans.feed import incidents
+from incidentflow.plans.feed import hourly_state_counts, incidents
 from incidentflow.sinks.archive import read_archive, write_archive
 from incidentflow.sinks.compaction import CompactedArchive
-from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_batches
-from incidentflow.sinks.totals import TotalsStore
+from incidentflow.sinks.metric_log import append_to_log, read_log
+from incidentflow.sinks.totals import TotalsHistory
 from incidentflow.sources.feed import decode_messages
 from incidentflow.streaming import aggregations as agg
 from incidentflow.streaming.fanout import FeedMetricsJob, run_to_end
@@ -25,9 +25,9 @@ TOP_N = 10
 BATCH_COL = "batch_end"
 
 
-def run_metrics_job(spark: SparkSession, tables: str, mode: str, job: str) -> FeedMetricsJob:
+def run_metrics_job(spark: SparkSession, tables: str, mode: str, job: str, final_break: bool = True) -> FeedMetricsJob:
     parallelism = spark.sparkContext.defaultParallelism
-    metrics_job = FeedMetricsJob(spark, new_job_dir(spark, job), mode=mode, partitions=parallelism)
+    metrics_job = FeedMetricsJob(spark, new_job_dir(spark, job), mode=mode, partitions=parallelism, final_break=final_break)
     run_to_end(metrics_job.start(feed_stream(spark, tables)))
     return metrics_job
 
@@ -44,7 +44,7 @@ def calculate_all(spark: SparkSession, tables: str) -> DataFrame:
 
 def microbatch_fanout(spark: SparkSession, tables: str) -> DataFrame:
     """Per hourly batch, what the fan-out wrote to each of its outputs."""
-    return run_metrics_job(spark, tables, "batch", "microbatch_fanout").batch_report()
+    return run_metrics_job(spark, tables, "batch", "microbatch_fanout", final_break=False).batch_report()
 
 
 def _decoded_feed_stream(spark: SparkSession, tables: str, keep=("message_id", "publish_time")) -> DataFrame:
@@ -136,7 +136,6 @@ def _hourly_top_rows(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFr
         "state",
         "count",
         bt.format_batch_time(F.col(BATCH_COL)).alias("time"),
-        bt.format_batch_date(F.col(BATCH_COL)).alias(LOG_PARTITION),
     )
 
 
@@ -145,21 +144,15 @@ def append_batch_metrics(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{new_job_dir(spark, 'state_log')}/state_batch"
     rows = _hourly_top_rows(spark, tables)
     for _ in range(2):
-        write_log_batches(rows, path)
+        append_to_log(rows, path, "state")
     return read_log(spark, path, "state")
 
 
 def upsert_running_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Fold the hourly per-state counts into a snapshot totals table, applying the
-    batch twice as a replay would, and read back the committed totals."""
-    store = TotalsStore(spark, new_job_dir(spark, "state_totals"), "state")
-    store.init()
-    decoded = incidents(spark, tables, keep=("publish_time",), fields=("state",)).withColumn(
-        BATCH_COL, bt.batch_end_seconds(F.col("publish_time"))
-    )
-    delta = decoded.groupBy("state").agg(
-        F.count(F.lit(1)).alias("count"), bt.format_batch_time(F.max(BATCH_COL)).alias("time")
-    )
+    """Fold every hourly batch's state counts into the history of running totals, twice as a
+    replay would, and read back the totals after the last batch."""
+    totals = TotalsHistory(spark, new_job_dir(spark, "state_totals"), "state")
+    counts = hourly_state_counts(spark, tables)
     for _ in range(2):
-        store.apply(0, delta, time_rule="latest")
-    return store.current()
+        totals.fold(counts)
+    return totals.current()

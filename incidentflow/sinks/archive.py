@@ -34,16 +34,18 @@ def archive_rows(decoded: DataFrame, ts: str = "publish_time") -> DataFrame:
     )
 
 
-def write_archive(
-    decoded: DataFrame, root: str, batch_id: int, ts: str = "publish_time", writers: int | None = None, split: int = 1
-) -> None:
+#: Records of one hour that a task writes.
+TASK_RECORDS = 500_000
+
+
+def write_archive(decoded: DataFrame, root: str, batch_id: int, ts: str = "publish_time", largest_hour: int = 0) -> None:
     """Archive the records of stream batch ``batch_id``; rewriting it replaces it.
 
-    Hours are dealt out over ``writers`` tasks (the session's parallelism by default), each
-    hour in ``split`` parts, so that it lands in as many files.
+    Hours are dealt out over the session's shuffle partitions. One with many records, as
+    ``largest_hour`` tells of the largest, is split over several tasks and files.
     """
-    writers = writers or decoded.sparkSession.sparkContext.defaultParallelism
-    part = F.pmod(F.xxhash64("incident_id", "incident_url", "notes"), F.lit(split))
+    part = F.pmod(F.xxhash64("incident_id", "incident_url", "notes"), F.lit(max(1, -(-largest_hour // TASK_RECORDS))))
+    writers = int(decoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = archive_rows(decoded, ts).repartition(writers, *ARCHIVE_PARTITIONS, part)
     write_for_batch(rows, root, batch_id, ARCHIVE_PARTITIONS)
 

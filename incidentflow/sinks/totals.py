@@ -1,73 +1,106 @@
-"""Running totals without ``MERGE``: one snapshot per stream batch plus a commit log.
+"""Running totals without ``MERGE``, for streams and for closed batches.
 
-Batch ``n`` reads the newest committed snapshot below ``n``, merges its delta into
-it, writes the result as snapshot ``n`` and then commits ``n``. Replaying ``n``
-recomputes the same snapshot from the same base, so a restart at any point neither
-loses nor double-counts a batch; readers only ever see committed snapshots.
+A stream's totals lie in two places that are written in turn. Micro-batch ``n`` reads the newest
+complete totals below ``n``, adds its counts and writes the other place. Replaying ``n`` gives
+the same totals from the same base, readers never see half of them, and however long the
+stream runs there are two sets of files to look at.
+
+Where batches are closed before they are counted, a history keeps the totals after each of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incidentflow.operators.merge import merge_add_counts
 from incidentflow.schema import keyed_metric_schema
-from incidentflow.sinks.store import create_if_absent, overwrite_partitions, read_or_empty
+from incidentflow.sinks.paths import path_exists
+from incidentflow.sinks.store import create_if_absent, read_or_empty
+from incidentflow.sinks.versions import VersionedTable
 
 SNAPSHOT_COL = "snapshot"
-EMPTY_SNAPSHOT = -1
-COMMITS_SCHEMA = T.StructType([T.StructField("key_name", T.StringType()), T.StructField(SNAPSHOT_COL, T.LongType())])
 
 
 class TotalsStore:
-    """Keyed running totals ``(key, count, time)`` stored as committed snapshots."""
+    """Keyed running totals ``(key, count, time)`` of a stream."""
 
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
         self.key = key
         self.root = root.rstrip("/")
-        self.snapshots = f"{self.root}/snapshots"
-        self.commits = f"{self.root}/commits"
+        self.places = [f"{self.root}/totals_{k}" for k in range(2)]
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType(
-            list(keyed_metric_schema(self.key).fields) + [T.StructField(SNAPSHOT_COL, T.LongType())]
-        )
+        return T.StructType([*keyed_metric_schema(self.key), T.StructField(SNAPSHOT_COL, T.LongType())])
 
     def init(self) -> None:
-        """Create the empty typed table (committed snapshot -1) unless it exists."""
-        create_if_absent(self.spark, self.snapshots, self.schema, [SNAPSHOT_COL])
-        create_if_absent(self.spark, self.commits, COMMITS_SCHEMA, [SNAPSHOT_COL])
+        """Create the empty typed table unless there is one."""
+        if not any(path_exists(self.spark, place) for place in self.places):
+            create_if_absent(self.spark, self.places[0], self.schema)
+
+    def _newest(self, below: int | None = None) -> str | None:
+        """The place of the newest complete totals, of those before micro-batch ``below``."""
+        found = []
+        for place in self.places:
+            if path_exists(self.spark, f"{place}/_SUCCESS"):
+                snapshot = self.spark.read.schema(self.schema).parquet(place).agg(F.max(SNAPSHOT_COL)).first()[0]
+                snapshot = -1 if snapshot is None else snapshot
+                if below is None or snapshot < below:
+                    found.append((snapshot, place))
+        return max(found)[1] if found else None
+
+    def _read(self, place: str | None) -> DataFrame:
+        rows = self.spark.createDataFrame([], self.schema) if place is None else self.spark.read.schema(self.schema).parquet(place)
+        return rows.drop(SNAPSHOT_COL)
 
-    def _committed(self) -> DataFrame:
-        return read_or_empty(self.spark, self.commits, COMMITS_SCHEMA)
+    def current(self) -> DataFrame:
+        """The newest complete totals."""
+        return self._read(self._newest())
 
-    def latest_committed(self, below: int | None = None) -> int | None:
-        commits = self._committed()
-        if below is not None:
-            commits = commits.where(F.col(SNAPSHOT_COL) < below)
-        return commits.agg(F.max(SNAPSHOT_COL)).first()[0]
+    def apply(self, batch_id: int, delta: DataFrame, time_rule: str = "latest") -> None:
+        """Add the counts ``delta`` ``(key, count, time)`` of micro-batch ``batch_id``."""
+        base = self._newest(below=batch_id)
+        merged = merge_add_counts(self._read(base), delta, self.key, time_rule)
+        target = self.places[0] if base == self.places[1] else self.places[1]
+        merged.withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(target)
 
-    def snapshot(self, snapshot_id: int | None) -> DataFrame:
-        rows = read_or_empty(self.spark, self.snapshots, self.schema)
-        if snapshot_id is None:
-            return rows.where(F.lit(False)).drop(SNAPSHOT_COL)
-        return rows.where(F.col(SNAPSHOT_COL) == snapshot_id).drop(SNAPSHOT_COL)
+
+class TotalsHistory:
+    """Keyed totals after every batch: ``(key, count, time)`` whenever a batch changed a key.
+
+    Each load starts with all keys' totals before it, so the newest one alone has the current
+    totals, and any earlier batch's can still be read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.key = key
+        self.loads = VersionedTable(spark, root, keyed_metric_schema(key))
+
+    def fold(self, counts: DataFrame) -> None:
+        """Add the full counts ``(key, count, time)`` of any number of batches, all in one job.
+
+        Batches up to the newest one stored are taken as replays and change nothing.
+        """
+        newest = self.loads.read().agg(F.max("time")).first()[0]
+        fresh = counts if newest is None else counts.where(F.col("time") > newest)
+        if fresh.isEmpty():
+            return
+        base = self.current()
+        so_far = F.sum("count").over(Window.partitionBy(self.key).orderBy("time")).cast("long")
+        self.loads.write(base.unionByName(fresh.select(base.columns)).withColumn("count", so_far))
 
     def current(self) -> DataFrame:
-        """The newest committed totals."""
-        return self.snapshot(self.latest_committed())
+        return self._newest_rows(self.loads.read())
 
-    def apply(self, batch_id: int, delta: DataFrame, time_rule: str = "latest") -> None:
-        """Fold ``delta`` ``(key, count, time)`` in as snapshot ``batch_id`` and commit it."""
-        base = self.snapshot(self.latest_committed(below=batch_id))
-        merged = merge_add_counts(base, delta, self.key, time_rule)
-        overwrite_partitions(merged.withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("long")), self.snapshots, [SNAPSHOT_COL])
-        commit = self.spark.createDataFrame([(self.key, batch_id)], COMMITS_SCHEMA)
-        overwrite_partitions(commit, self.commits, [SNAPSHOT_COL])
+    def snapshot(self, time: str) -> DataFrame:
+        """The totals as they were after the batch of ``time``."""
+        return self._newest_rows(self.loads.read_all().where(F.col("time") <= time))
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max_by("count", "time").alias("count"), F.max("time").alias("time"))
 
 
 TOTALS_TABLES = (("state", "state_totals"), ("city_or_county", "city_or_county_totals"))

@@ -35,6 +35,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder(version))
 
+    def read_all(self) -> DataFrame:
+        """The rows of all complete versions, with their ``version``."""
+        schema = T.StructType([*self.schema, T.StructField("version", T.LongType())])
+        folders = [self.folder(version) for version in self.versions()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+
     def write(self, rows: DataFrame) -> int:
         """Stores ``rows`` as the next version. What an unfinished write left there is replaced."""
         version = max(self.versions(), default=-1) + 1

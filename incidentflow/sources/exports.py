@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incidentflow.functions.json_decode import PARSED_COL, incident_fields, reject_reason, with_parsed_json
+from incidentflow.functions.json_decode import PARSED_COL, reject_reason, with_incident_fields, with_parsed_json
 from incidentflow.functions.text import clean_export_line, is_blank, scrub_nan
 from incidentflow.sources.feed import REASON_COL, TEXT_COL, fail_on_reject
 from incidentflow.schema import typed_incident_schema
@@ -24,10 +24,7 @@ def with_decoded_lines(
     """Non-blank lines with their scrubbed text, reject reason and decoded fields."""
     cleaned = df.withColumn("_clean", clean_export_line(F.col(line))).where(~is_blank(F.col("_clean")))
     staged = with_parsed_json(cleaned.withColumn(TEXT_COL, scrub_nan(F.col("_clean"))), TEXT_COL)
-    text_col, parsed = F.col(TEXT_COL), F.col(PARSED_COL)
-    return staged.select(
-        "*", reject_reason(text_col, parsed).alias(REASON_COL), *incident_fields(text_col, schema, loose, parsed)
-    ).drop(PARSED_COL)
+    return with_incident_fields(staged, TEXT_COL, schema, loose)
 
 
 def decode_export_lines(

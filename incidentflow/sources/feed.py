@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incidentflow.functions.json_decode import PARSED_COL, incident_fields, reject_reason, with_parsed_json
+from incidentflow.functions.json_decode import PARSED_COL, REASON_COL, reject_reason, with_incident_fields, with_parsed_json
 from incidentflow.functions.text import decode_utf8, is_valid_utf8, scrub_nan
 from incidentflow.schema import INCIDENT_FIELDS
 
 TEXT_COL = "_text"
-REASON_COL = "reject_reason"
 MESSAGE_KEYS = ("message_id", "publish_time")
 
 
@@ -27,10 +26,7 @@ def with_decoded_payload(
     fields (all 28, or only ``fields``)."""
     text = scrub_nan(decode_utf8(F.col(payload)), nan_mode)
     staged = with_parsed_json(df.withColumn(TEXT_COL, text), TEXT_COL)
-    text_col, parsed = F.col(TEXT_COL), F.col(PARSED_COL)
-    return staged.select(
-        "*", reject_reason(text_col, parsed).alias(REASON_COL), *incident_fields(text_col, parsed=parsed, only=fields)
-    ).drop(PARSED_COL)
+    return with_incident_fields(staged, TEXT_COL, only=fields)
 
 
 def fail_on_reject(df: DataFrame, what: Column) -> DataFrame:

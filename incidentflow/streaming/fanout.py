@@ -4,11 +4,12 @@ For every micro-batch the job decodes the payloads once and then writes, in orde
 
 1. undecodable messages to the quarantine;
 2. every decoded record to the archive, partitioned by batch date and hour;
-3. per hourly batch and key, the record counts of this micro-batch (the deltas);
-4. mode ``batch``: the top-N states and cities of every hourly batch it touched,
-   recomputed from the deltas so that late rows land in their own batch; mode
-   ``all``: the state and city running totals, as a new committed snapshot;
-5. the per-hourly-batch count of incidents with a stolen or unknown gun.
+3. per hourly batch and key, the record counts, added to those of earlier micro-batches;
+4. mode ``batch``: the top-N states and cities of every day it touched, from these
+   counts, so that late rows land in their own batch; mode ``all``: the state and city
+   running totals;
+5. the per-hourly-batch count of incidents with a stolen or unknown gun, 0 where all
+   messages of the batch were rejected.
 
 Hourly batches are the publish-time intervals ``[T - 3600 s, T)``; ``T`` is the
 batch time. Every write is keyed by the micro-batch id or by ``T`` and replaces
@@ -19,6 +20,7 @@ job can be stopped at any point and restarted without losing or repeating a batc
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ from incidentflow.functions.status import counts_as_stolen_or_unknown
 from incidentflow.operators.partitioning import dealt
 from incidentflow.operators.ranking import top_n_per_group
 from incidentflow.sinks.archive import read_archive, write_archive
-from incidentflow.sinks.metric_log import LOG_PARTITION, read_log, write_log_batches
+from incidentflow.sinks.hourly_counts import BATCH_COL, HourlyCounts
+from incidentflow.sinks.metric_log import LOG_PARTITION, read_log_days, replace_log_days
 from incidentflow.sinks.paths import path_exists
 from incidentflow.sinks.store import INGEST_COL, read_or_empty, with_ingest, write_for_batch
 from incidentflow.sinks.totals import TotalsStore
@@ -38,18 +41,9 @@ from incidentflow.schema import INCIDENT_FIELDS
 from incidentflow.sources.feed import REASON_COL, with_decoded_payload
 
 MODES = ("batch", "all")
-BATCH_COL = "batch_end"
 KEYS = ("state", "city_or_county")
 TOP_N = 10
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("metric", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField(BATCH_COL, T.LongType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
 RESULT_COLUMNS = ["metric", "key", "count", "time"]
 
 
@@ -59,7 +53,8 @@ class FeedMetricsJob:
     ``root`` holds the checkpoint and every output. ``on_step(batch_id, step)`` is
     called after each completed write, for progress reporting. With ``partitions``,
     each micro-batch is dealt out over that many before the CPU-heavy decode, which
-    helps where a topic or file comes in few splits.
+    helps where a topic or file comes in few splits. ``final_break`` lets a line break end
+    a gun status.
     """
 
     def __init__(
@@ -71,6 +66,7 @@ class FeedMetricsJob:
         nan_mode: str = "token",
         on_step: Callable[[int, str], None] | None = None,
         partitions: int | None = None,
+        final_break: bool = True,
     ):
         if mode not in MODES:
             raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
@@ -81,10 +77,11 @@ class FeedMetricsJob:
         self.nan_mode = nan_mode
         self.on_step = on_step
         self.partitions = partitions
+        self.final_break = final_break
         self.checkpoint = f"{self.root}/checkpoint"
         self.archive = f"{self.root}/archive"
         self.quarantine = f"{self.root}/quarantine"
-        self.deltas = f"{self.root}/deltas"
+        self.counts = HourlyCounts(spark, f"{self.root}/counts")
         self.logs = {k: f"{self.root}/{k}_batch" for k in KEYS}
         self.stolen_log = f"{self.root}/gun_stolen_batch"
         self.totals = {k: TotalsStore(spark, f"{self.root}/{k}_totals", k) for k in KEYS}
@@ -94,7 +91,7 @@ class FeedMetricsJob:
     def prepare(self) -> None:
         """Refuse to start over outputs whose checkpoint is gone; create empty totals."""
         has_checkpoint = path_exists(self.spark, f"{self.checkpoint}/offsets")
-        outputs = [self.archive, self.deltas, self.stolen_log, *self.logs.values()]
+        outputs = [self.archive, self.counts.path, self.stolen_log, *self.logs.values()]
         if not has_checkpoint and any(path_exists(self.spark, p) for p in outputs):
             raise RuntimeError(
                 f"outputs exist under {self.root} without their checkpoint; "
@@ -140,14 +137,16 @@ class FeedMetricsJob:
             self._step(batch_id, "quarantine")
 
             decoded = staged.where(F.col(REASON_COL).isNull())
-            write_archive(decoded, self.archive, batch_id)
+            # The hours themselves, rejected messages included; few, whatever their messages.
+            hours = staged.groupBy(BATCH_COL).agg(F.count(F.lit(1)).alias("n")).withColumn(LOG_PARTITION, bt.format_batch_date(F.col(BATCH_COL)))
+            days = hours.groupBy(LOG_PARTITION).agg(F.max("n").alias("n")).collect()
+            write_archive(decoded, self.archive, batch_id, largest_hour=max((day.n for day in days), default=0))
             self._step(batch_id, "archive")
 
-            deltas = self._deltas(decoded).withColumn(LOG_PARTITION, bt.format_batch_date(F.col(BATCH_COL)))
-            write_for_batch(deltas, self.deltas, batch_id, [LOG_PARTITION])
-            self._step(batch_id, "deltas")
+            touched = [day[LOG_PARTITION] for day in days]
+            self.counts.add(self._counts(staged), batch_id, touched)
+            self._step(batch_id, "counts")
 
-            touched = decoded.select(bt.format_batch_date(F.col(BATCH_COL)).alias(LOG_PARTITION)).distinct()
             if self.mode == "batch":
                 self._write_top_logs(batch_id, touched)
             else:
@@ -156,47 +155,31 @@ class FeedMetricsJob:
         finally:
             staged.unpersist()
 
-    def _deltas(self, decoded: DataFrame) -> DataFrame:
+    def _counts(self, staged: DataFrame) -> DataFrame:
+        decoded = staged.where(F.col(REASON_COL).isNull())
         parts = [
             decoded.groupBy(BATCH_COL, F.col(k).alias("key")).agg(F.count(F.lit(1)).alias("count"))
             .select(F.lit(k).alias("metric"), "key", BATCH_COL, "count")
             for k in KEYS
         ]
-        hit = counts_as_stolen_or_unknown(F.col("incident_id"), F.col("gun_stolen"))
-        stolen = decoded.groupBy(BATCH_COL).agg(F.count(F.when(hit, 1)).alias("count")).select(
+        hit = F.col(REASON_COL).isNull() & counts_as_stolen_or_unknown(F.col("incident_id"), F.col("gun_stolen"), self.final_break)
+        stolen = staged.groupBy(BATCH_COL).agg(F.count(F.when(hit, 1)).alias("count")).select(
             F.lit("gun_stolen").alias("metric"), F.lit(None).cast("string").alias("key"), BATCH_COL, "count"
         )
         return parts[0].unionByName(parts[1]).unionByName(stolen)
 
-    def _batch_deltas(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """Counts so far of every hourly batch on the days this micro-batch touched,
-        over all micro-batches up to this one."""
-        stored = read_or_empty(self.spark, self.deltas, self._delta_schema())
-        # The join on the partition column lets dynamic partition pruning read only
-        # the touched days' folders.
-        stored = stored.where(F.col(INGEST_COL) <= batch_id).join(touched, LOG_PARTITION, "left_semi")
-        return stored.groupBy("metric", BATCH_COL, "key").agg(F.sum("count").cast("long").alias("count"))
-
-    @staticmethod
-    def _delta_schema() -> T.StructType:
-        return T.StructType(
-            list(DELTA_SCHEMA.fields)
-            + [T.StructField(LOG_PARTITION, T.StringType()), T.StructField(INGEST_COL, T.LongType())]
-        )
-
-    def _write_top_logs(self, batch_id: int, touched: DataFrame) -> None:
-        counts = self._batch_deltas(batch_id, touched).where(F.col("metric").isin(*KEYS))
+    def _write_top_logs(self, batch_id: int, touched: list[str]) -> None:
+        counts = self.counts.current(touched).where(F.col("metric").isin(*KEYS))
         top = top_n_per_group(counts, ["metric", BATCH_COL], "key", self.top_n)
         for k in KEYS:
-            rows = top.where(F.col("metric") == k).select(
-                F.col("key").alias(k),
-                "count",
-                bt.format_batch_time(F.col(BATCH_COL)).alias("time"),
-                bt.format_batch_date(F.col(BATCH_COL)).alias(LOG_PARTITION),
-            )
-            write_log_batches(rows, self.logs[k])
+            replace_log_days(self._log_rows(top.where(F.col("metric") == k).withColumnRenamed("key", k), k), self.logs[k])
             self._step(batch_id, k)
 
+    @staticmethod
+    def _log_rows(counts: DataFrame, *keys: str) -> DataFrame:
+        end = F.col(BATCH_COL)
+        return counts.select(*keys, "count", bt.format_batch_time(end).alias("time"), bt.format_batch_date(end).alias(LOG_PARTITION))
+
     def _fold_totals(self, batch_id: int, decoded: DataFrame) -> None:
         for k in KEYS:
             delta = decoded.groupBy(k).agg(
@@ -205,14 +188,9 @@ class FeedMetricsJob:
             self.totals[k].apply(batch_id, delta, time_rule="latest")
             self._step(batch_id, k)
 
-    def _write_stolen_log(self, batch_id: int, touched: DataFrame) -> None:
-        counts = self._batch_deltas(batch_id, touched).where(F.col("metric") == "gun_stolen")
-        rows = counts.select(
-            "count",
-            bt.format_batch_time(F.col(BATCH_COL)).alias("time"),
-            bt.format_batch_date(F.col(BATCH_COL)).alias(LOG_PARTITION),
-        )
-        write_log_batches(rows, self.stolen_log)
+    def _write_stolen_log(self, batch_id: int, touched: list[str]) -> None:
+        counts = self.counts.current(touched).where(F.col("metric") == "gun_stolen")
+        replace_log_days(self._log_rows(counts), self.stolen_log)
         self._step(batch_id, "gun_stolen")
 
     # Reading the outputs -------------------------------------------------------------
@@ -222,9 +200,9 @@ class FeedMetricsJob:
         ``batch``) or the running totals (mode ``all``), and the stolen-or-unknown log."""
         parts = []
         for k in KEYS:
-            table = read_log(self.spark, self.logs[k], k) if self.mode == "batch" else self.totals[k].current()
+            table = read_log_days(self.spark, self.logs[k], k) if self.mode == "batch" else self.totals[k].current()
             parts.append(table.select(F.lit(k).alias("metric"), F.col(k).alias("key"), "count", "time"))
-        stolen = read_log(self.spark, self.stolen_log, None).select(
+        stolen = read_log_days(self.spark, self.stolen_log, None).select(
             F.lit("gun_stolen").alias("metric"), F.lit(None).cast("string").alias("key"), "count", "time"
         )
         return parts[0].unionByName(parts[1]).unionByName(stolen)
@@ -234,9 +212,9 @@ class FeedMetricsJob:
         ``batch``, running totals in mode ``all``, each with the stolen-or-unknown total."""
         from incidentflow.plans.metrics import batch_report, totals_report
 
-        stolen = read_log(self.spark, self.stolen_log, None)
+        stolen = read_log_days(self.spark, self.stolen_log, None)
         if self.mode == "batch":
-            return batch_report(*[read_log(self.spark, self.logs[k], k) for k in KEYS], stolen)
+            return batch_report(*[read_log_days(self.spark, self.logs[k], k) for k in KEYS], stolen)
         return totals_report(*[self.totals[k].current() for k in KEYS], stolen)
 
     def archived(self) -> DataFrame:
@@ -255,25 +233,26 @@ class FeedMetricsJob:
         return read_or_empty(self.spark, self.quarantine, with_ingest(schema)).drop(INGEST_COL)
 
     def batch_report(self) -> DataFrame:
-        """Per hourly batch, what the job wrote: archived records, distinct states and
-        cities, top-N log rows and the stolen-or-unknown count."""
-        deltas = read_or_empty(self.spark, self.deltas, self._delta_schema())
-        per_key = deltas.groupBy("metric", BATCH_COL, "key").agg(F.sum("count").alias("count"))
-        per_batch = per_key.groupBy(BATCH_COL).agg(
-            F.sum(F.when(F.col("metric") == "state", F.col("count"))).cast("long").alias("archived"),
-            F.count(F.when(F.col("metric") == "state", 1)).alias("states"),
-            F.count(F.when(F.col("metric") == "city_or_county", 1)).alias("cities"),
-            F.sum(F.when(F.col("metric") == "gun_stolen", F.col("count"))).cast("long").alias("gun_stolen"),
-        )
-        return per_batch.select(
-            bt.format_batch_time(F.col(BATCH_COL)).alias("time"),
-            "archived",
-            "states",
-            "cities",
-            F.least(F.col("states"), F.lit(self.top_n)).cast("int").alias("state_rows"),
-            F.least(F.col("cities"), F.lit(self.top_n)).cast("int").alias("city_rows"),
-            "gun_stolen",
+        """Per hourly batch with decoded records, what the stores hold of it: archived records,
+        distinct states and cities, top-N log rows and the stolen-or-unknown count."""
+        time = bt.format_batch_time(F.col(BATCH_COL)).alias("time")
+        keys = self.counts.current().where(F.col("metric").isin(*KEYS)).select(time, F.col("metric").alias("what"), F.lit(1).alias("n"))
+        parts = [self.archived().select(F.col("batch_time").alias("time"), F.lit("archived").alias("what"), F.lit(1).alias("n")), keys]
+        parts += [read_log_days(self.spark, self.logs[k], k).select("time", F.lit(f"{k}_rows").alias("what"), F.lit(1).alias("n")) for k in KEYS]
+        parts.append(read_log_days(self.spark, self.stolen_log, None).select("time", F.lit("gun_stolen").alias("what"), F.col("count").alias("n")))
+
+        def total(what: str, kind: str = "long"):
+            return F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0)).cast(kind)
+
+        report = reduce(DataFrame.unionByName, parts).groupBy("time").agg(
+            total("archived").alias("archived"),
+            total("state").alias("states"),
+            total("city_or_county").alias("cities"),
+            total("state_rows", "int").alias("state_rows"),
+            total("city_or_county_rows", "int").alias("city_rows"),
+            total("gun_stolen").alias("gun_stolen"),
         )
+        return report.where("archived > 0")
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

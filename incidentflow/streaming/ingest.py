@@ -11,6 +11,7 @@ from incidentflow.sinks.store import INGEST_COL, read_or_empty, with_ingest, wri
 from incidentflow.sources.exports import with_decoded_lines
 from incidentflow.sources.feed import REASON_COL, with_decoded_payload
 from incidentflow.streaming.fanout import run_to_end
+from incidentflow.streaming.sources import numbered_lines
 
 
 class DecodeStreamJob:
@@ -30,7 +31,7 @@ class DecodeStreamJob:
     def _decode(self, df: DataFrame) -> DataFrame:
         if self.kind == "messages":
             return with_decoded_payload(df)
-        return with_decoded_lines(df)
+        return with_decoded_lines(numbered_lines(df))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         decoded = self._decode(batch)
@@ -50,7 +51,8 @@ class DecodeStreamJob:
             staged.unpersist()
 
     def run(self, stream: DataFrame, timeout_s: float | None = None) -> DataFrame:
-        schema = self._decode(stream).select(*self.keys, *INCIDENT_FIELDS).schema
+        empty = self.spark.createDataFrame([], stream.schema)
+        schema = self._decode(empty).select(*self.keys, *INCIDENT_FIELDS).schema
         query = (
             stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint)

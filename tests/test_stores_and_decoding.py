@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from incidentflow.operators.sketches import approx_distinct_by
 from incidentflow.plans.feed import late_arrivals_by_hour
 from incidentflow.plans.metrics import REPORT_LABELS, labelled_show_batch
-from incidentflow.sinks.archive import write_archive
-from incidentflow.sinks.metric_log import read_log, write_log_batches
+from incidentflow.sinks.archive import TASK_RECORDS, write_archive
+from incidentflow.sinks.metric_log import append_to_log, read_log
 from incidentflow.sources.feed import decode_messages, rejected_messages
 from incidentflow.streaming.aggregations import finalised_daily_counts, run_append, run_redelivery_free
 
@@ -34,10 +34,10 @@ def test_repeated_keys_and_nested_numbers(spark):
 
 def test_log_is_keyed_by_batch(spark, tmp_path):
     def batch(hour, count):
-        return spark.createDataFrame([("Ohio", count, f"2026-01-05 {hour}:00:00", "2026-01-05")], "state string, count long, time string, batch_date string")
+        return spark.createDataFrame([("Ohio", count, f"2026-01-05 {hour}:00:00")], "state string, count long, time string")
 
     for rows in (batch("08", 1), batch("09", 2), batch("09", 3)):
-        write_log_batches(rows, str(tmp_path / "log"))
+        append_to_log(rows, str(tmp_path / "log"), "state")
     assert sorted((r.time[11:13], r["count"]) for r in read_log(spark, str(tmp_path / "log"), "state").collect()) == [("08", 1), ("09", 3)]
 
 
@@ -73,7 +73,7 @@ def test_empty_text_counts_as_a_value(spark):
 def test_a_large_hour_is_archived_by_several_tasks(spark, tmp_path):
     texts = [f'{{"incident_id":{k}}}' for k in range(200)]
     decoded = decode_messages(_messages(spark, texts).withColumn("publish_time", F.lit(dt.datetime(2026, 1, 5, 8, 30))))
-    write_archive(decoded, str(tmp_path / "archive"), batch_id=0, writers=4, split=4)
+    write_archive(decoded, str(tmp_path / "archive"), batch_id=0, largest_hour=4 * TASK_RECORDS)
     assert len(list((tmp_path / "archive").rglob("*.parquet"))) > 1
 
 

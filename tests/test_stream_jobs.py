@@ -78,17 +78,17 @@ def test_archive_and_logs(spark, case):
     )
 
 
-def _stolen_log(dec):
-    per = Counter()
+def _stolen_log(raw, dec):
+    per = Counter({B.batch_end(r["publish_time"]): 0 for r in raw})
     for r in dec:
         per[B.batch_end(r["publish_time"])] += B.matches(r)
     return [("gun_stolen", None, c, B.fmt_time(t)) for t, c in per.items()]
 
 
 def test_calculate_batch_and_fanout(spark, case):
-    tables, _, dec = case
+    tables, raw, dec = case
     expected = [(k, key, c, t) for k in ("state", "city_or_county") for t, _, key, c in B.top_per_batch(dec, k)]
-    assert_same_rows(streams.calculate_batch(spark, tables).collect(), expected + _stolen_log(dec), "calculate_batch")
+    assert_same_rows(streams.calculate_batch(spark, tables).collect(), expected + _stolen_log(raw, dec), "calculate_batch")
     per = defaultdict(lambda: [0, set(), set(), 0])
     for r in dec:
         p = per[B.batch_end(r["publish_time"])]
@@ -101,7 +101,7 @@ def test_calculate_batch_and_fanout(spark, case):
 
 
 def test_calculate_all(spark, case):
-    tables, _, dec = case
+    tables, raw, dec = case
     expected = []
     for k in ("state", "city_or_county"):
         count, last = Counter(), {}
@@ -109,7 +109,7 @@ def test_calculate_all(spark, case):
             count[r[k]] += 1
             last[r[k]] = max(last.get(r[k], 0), B.batch_end(r["publish_time"]))
         expected += [(k, key, count[key], B.fmt_time(last[key])) for key in count]
-    assert_same_rows(streams.calculate_all(spark, tables).collect(), expected + _stolen_log(dec), "calculate_all")
+    assert_same_rows(streams.calculate_all(spark, tables).collect(), expected + _stolen_log(raw, dec), "calculate_all")
 
 
 def test_backfill_into_totals(spark, case):

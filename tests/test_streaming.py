@@ -115,7 +115,7 @@ def test_restarts_match_an_uninterrupted_run(spark, golden_feed, tmp_path, mode)
     class Stop(Exception):
         pass
 
-    for point in [(0, "archive"), (1, "deltas"), (2, "state"), (2, "gun_stolen"), None]:
+    for point in [(0, "archive"), (1, "counts"), (2, "state"), (2, "gun_stolen"), None]:
         def hook(batch_id, step, point=point):
             if (batch_id, step) == point:
                 raise Stop(step)
