@@ -9,6 +9,7 @@ comes back unchanged. The assistant's texts are listed as spans, for the trainin
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
@@ -70,10 +71,15 @@ def fold(events: Iterator[dict]) -> list[tuple[str | None, str]]:
     about a message that is not there add it.
     """
     messages: list[list] = []
+    places: defaultdict[int | None, list[int]] = defaultdict(list)
     for event in events:
-        text = event["text"] or ""
-        at = next((k for k in reversed(range(len(messages))) if messages[k][0] == event["message"]), None)
+        text, own = event["text"] or "", places[event["message"]]
+        # A place counts until its message is dropped; another may stand there since.
+        while own and (own[-1] >= len(messages) or messages[own[-1]][0] != event["message"]):
+            own.pop()
+        at = own[-1] if own else None
         if event["event"] == "message" or at is None:
+            own.append(len(messages))
             messages.append([event["message"], event["role"], [text]])
         elif event["event"] == "delta":
             messages[at][2].append(text)

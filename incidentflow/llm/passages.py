@@ -14,6 +14,7 @@ about blocks, so neither long texts nor passages that many documents share make
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ Classify = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 LETTER_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 CHUNK = 1 << 17
+#: Bytes from which on a word gets a cryptographic hash.
+LONG_WORD = 200
 #: Groups of hashes or passages that a shuffle partition holds; a task takes one at a time.
 GROUPS = 4
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -80,6 +83,9 @@ class Units:
         after[inner - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
         values = np.concatenate([range_hashes(LETTER_CODES[data[lo:hi]], begins[a:b] - lo, ends[a:b] - lo) for a, b, lo, hi in chunks_of(begins, ends)] or [np.zeros(0, np.uint64)])
+        # Range hashes tell words apart, but for long ones made to collide.
+        for k in np.flatnonzero(ends - begins > LONG_WORD):
+            values[k] = int.from_bytes(hashlib.blake2b(data[begins[k] : ends[k]].tobytes(), digest_size=8).digest())
         return values, begins, ends, np.searchsorted(begins, text_starts)
 
 
@@ -311,8 +317,8 @@ def by_bucket(hashes: np.ndarray, buckets: int, row: Callable[[np.ndarray], tupl
     """A row for each bucket that some hash falls in: its number, and ``row`` of its positions."""
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return [(k, *row(order[a:b])) for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
+    used, starts = np.unique(bucket[order], return_index=True)
+    return [(int(k), *row(own)) for k, own in zip(used, np.split(order, starts[1:]), strict=True)] if len(used) else []
 
 
 def shared_hashes(group: pa.Table) -> pa.Table:

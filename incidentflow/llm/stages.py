@@ -15,13 +15,24 @@ PASSAGE_BYTES = 200
 ROW = "row in the table"
 
 
+def set_apart(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with all other columns in ``others``, where no name can clash."""
+    return documents.select("doc_id", "text", F.struct(*[c for c in documents.columns if c != "text"]).alias("others"))
+
+
+def put_back(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` from what :func:`set_apart` made."""
+    return found.select([F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in documents.columns])
+
+
 def in_known_language(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents whose language can be told; those without text or letters go. Where no document
     has a label to learn from, all that have a letter stay."""
     model = language.fit(documents)
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return language.identify(documents, model).where(F.col("lang_pred") != language.UNDETERMINED).select(documents.columns)
+    found = language.identify(set_apart(documents), model).where(F.col("lang_pred") != language.UNDETERMINED)
+    return put_back(found, documents)
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
@@ -36,10 +47,11 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame, tables: s
 def without_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents less the passages of 50 words or so that an earlier one has too.
     A document that has nothing else goes; a character cut in two goes with the passage."""
-    found = passages.without_repeats(documents, suffix_arrays.search(window=PASSAGE_BYTES))
+    found = passages.without_repeats(set_apart(documents), suffix_arrays.search(window=PASSAGE_BYTES))
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     whole = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(text)
-    return found.where("n_removed = 0 or n_removed < n_units").withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    kept = put_back(found.where("n_removed = 0 or n_removed < n_units").withColumn("text", whole), documents)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else kept
 
 
 def without_benchmark_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

@@ -30,3 +30,15 @@ def test_documents_without_language_labels_stay(spark):
     rows = [(1, "Some words", None), (2, "é", None), (3, "12 !", None), (4, "", None), (5, None, "en")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(row.doc_id for row in stages.in_known_language(spark, documents, "").collect()) == [1, 2]
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    shared = " ".join(f"shared{k}" for k in range(60))
+    texts = [f"Some words of the first text. {shared}", f"{shared} Other words stand in the second one.", "short"]
+    names = ["kept", "lang_pred", "lang_score", "n_removed", "others", "rows", "block"]
+    rows = [(k, text, "en", -1, *[f"{name}{k}" for name in names]) for k, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"`{name}` string" for name in names))
+    assert sorted(map(tuple, stages.in_known_language(spark, documents, "").collect())) == rows
+    got = {row.doc_id: row for row in stages.without_repeated_passages(spark, documents, "").collect()}
+    assert {k: row.text for k, row in got.items()} == {0: texts[0], 1: " Other words stand in the second one.", 2: "short"}
+    assert all(tuple(row)[4:] == rows[k][4:] and row.n_chars == len(row.text) for k, row in got.items())
