@@ -83,8 +83,10 @@ def event_date_counts(spark: SparkSession, tables: str) -> DataFrame:
     return agg.UpdatedKeysTable(spark, new_job_dir(spark, "event_date_counts"), ["day", "state"]).run(counts)
 
 
-def late_record_drop_by_watermark(spark: SparkSession, tables: str) -> DataFrame:
-    daily = agg.finalised_daily_counts(_decoded_feed_stream(spark, tables))
+def finalised_daily_counts(spark: SparkSession, messages: DataFrame) -> DataFrame:
+    """Incidents per day of a message stream. A day is final once the feed is three days past it;
+    records that come later are dropped."""
+    daily = agg.finalised_daily_counts(decode_messages(messages, on_error="quarantine"))
     return agg.run_append(spark, daily, new_job_dir(spark, "finalised_daily_counts"))
 
 

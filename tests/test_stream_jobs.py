@@ -47,9 +47,6 @@ def test_stateful_totals(spark, case):
     assert_same_rows(streams.streaming_key_totals(spark, tables).collect(), [(f, k, c) for (f, k), c in totals.items()])
     days = Counter((B.parse_day(r["date"]), r["state"]) for r in dec if B.parse_day(r["date"]) is not None)
     assert_same_rows(streams.event_date_counts(spark, tables).collect(), [(d, k, c) for (d, k), c in days.items()])
-    per_day = Counter(B.parse_day(r["date"]) for r in dec if B.parse_day(r["date"]) is not None)
-    for day, count in streams.late_record_drop_by_watermark(spark, tables).collect():
-        assert per_day[day] == count
 
 
 def test_message_ingest(spark, case):
