@@ -38,6 +38,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
             start = stop
 
 
+def compressed(data: bytes) -> bytes:
+    """``data`` for a shuffle. Level 3 takes an eighth less than the default for text, for little more time."""
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+
+
 def byte_lengths(column: pa.Array) -> np.ndarray:
     """UTF-8 bytes of each text; null has none."""
     import pyarrow.compute as pc

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from incidentflow.llm.common import byte_lengths, slices, stored
+from incidentflow.llm.common import byte_lengths, compressed, slices, stored
 
 #: From the values of many sequences laid end to end and the starts of windows in them to a
 #: number per window that is equal for equal windows alone.
@@ -151,7 +151,7 @@ def text_blocks(documents: DataFrame, text: str) -> DataFrame:
             data = "".join(t or "" for t in batch.column(text).to_pylist()).encode()
             others = pa.StructArray.from_arrays([batch.column(f.name) for f in kind], fields=list(kind))
             rows = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), others)
-            packed = pa.compress(data, "zstd", asbytes=True)
+            packed = compressed(data)
             columns = [[number], [lengths.tobytes()], [len(data)], [packed]]
             kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -230,8 +230,8 @@ class Search:
                 which = [seen.setdefault(raw[a:b], len(seen)) for a, b in zip(first[of].tolist(), last[of].tolist(), strict=True)]
                 joined = b"".join(seen)
                 runs = np.stack([np.array(which), keys[of], at[of], count[of]]).astype(np.int64)
-                packed = pa.compress(joined, "zstd", asbytes=True)
-                return row["block"], pa.compress(runs.tobytes(), "zstd", asbytes=True), binary([len(x) for x in seen], np.int64), len(joined), packed
+                packed = compressed(joined)
+                return row["block"], compressed(runs.tobytes()), binary([len(x) for x in seen], np.int64), len(joined), packed
 
             return table(by_bucket(hashes, buckets, passages), names, kinds)
 
