@@ -18,11 +18,15 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to the shared folder and read back: later steps start from files that
-    outlive any executor."""
+    outlive any executor.
+
+    Parquet files are written and read many rows at a time, however large these are. So rows of
+    megabytes take ``rows_per_file``, the most that a task then holds at once.
+    """
     path = new_job_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

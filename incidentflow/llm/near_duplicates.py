@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from incidentflow.llm.common import stored
 from incidentflow.llm.components import components
-from incidentflow.llm.passages import Units, mixed, opened, range_hashes, text_blocks
+from incidentflow.llm.passages import FILE_BLOCKS, Units, mixed, opened, range_hashes, text_blocks
 
 BANDS, ROWS = 40, 5
 REGISTERS = BANDS * ROWS
@@ -253,7 +253,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     Documents link whose sets have a Jaccard similarity of ``threshold`` (in whole percent) or
     more. Null and empty texts have no shingles and link with nothing.
     """
-    blocks = stored(text_blocks(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text"), "text_blocks")
+    blocks = stored(text_blocks(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "text"), "text_blocks", FILE_BLOCKS)
     blocks = blocks.select(short_number(F.col("block")).alias("block"), "lengths", "size", "texts", F.col("rows.key").alias("keys"))
     sketches = stored(blocks.mapInArrow(sketch(shingle), "node long, key long, n long, print1 long, print2 long, registers binary"), "sketches")
     equal = ["n", "print1", "print2"]

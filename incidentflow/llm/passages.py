@@ -34,6 +34,8 @@ Classify = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 LETTER_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, dtype=np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 CHUNK = 1 << 17
+#: Blocks of text that a task holds at a time when it stores or reads them.
+FILE_BLOCKS = 8
 #: Bytes from which on a word gets a cryptographic hash.
 LONG_WORD = 200
 #: Groups of hashes or passages that a shuffle partition holds; a task takes one at a time.
@@ -344,7 +346,7 @@ def without_repeats(documents: DataFrame, search: Search) -> DataFrame:
     not make each other repeat. Texts shorter than the window stay whole.
     """
     buckets = GROUPS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(text_blocks(documents, search.text), "text_blocks")
+    blocks = stored(text_blocks(documents, search.text), "text_blocks", FILE_BLOCKS)
     fields = blocks.select("block", "lengths", "size", "texts")
     shared = fields.mapInArrow(search.send_hashes(buckets), "bucket int, block long, hashes binary")
     shared = shared.groupBy("bucket").applyInArrow(shared_hashes, "bucket int, block long, hashes binary")

@@ -117,7 +117,7 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_for_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
-    segments = stored(search.index(read_table(spark, tables, "documents")), "search_index")
+    segments = search.stored_index(read_table(spark, tables, "documents"))
     return search.search(segments, read_table(spark, tables, "benchmark"), n=10)
 
 

@@ -26,6 +26,8 @@ from incidentflow.llm.common import slices, stored
 from incidentflow.llm.decontamination import words
 
 SEGMENT_BYTES = 8 << 20
+#: Segments that a task holds at a time, when it stores them or searches them.
+FILE_SEGMENTS = 2
 #: Bytes of a text that are split into words at a time.
 SPLIT_BYTES = 1 << 20
 #: Queries are sent to the workers in blocks that end once they have so many terms.
@@ -87,6 +89,11 @@ def index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(segments, INDEX)
 
 
+def stored_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The :func:`index` of ``documents``, stored in files of few segments."""
+    return stored(index(documents, key, text), "search_index", FILE_SEGMENTS)
+
+
 def best_documents(lists: list[tuple[np.ndarray, np.ndarray]], documents: int, n: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and scores of documents that ``lists`` (ascending numbers, scores above 0) give
     ``least`` or more in total; of those, at least the ``n`` best and all that tie with them."""
@@ -130,7 +137,7 @@ def search(segments: DataFrame, queries: DataFrame, n: int = 10, key: str = "ite
     """The ``n`` documents with the highest scores for each query: its key, ``rank``, ``doc_id`` and
     ``score``. Equal scores rank by ascending key, null keys last.
 
-    ``segments`` is a stored :func:`index`. Rows of ``queries`` with the same key are one query; a
+    ``segments`` is a :func:`stored_index`. Rows of ``queries`` with the same key are one query; a
     query without a term that some document holds has no result. All queries run over all
     documents, a block of them at a time.
     """

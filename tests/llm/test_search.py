@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from incidentflow.llm import search
 
@@ -78,3 +79,10 @@ def test_empty_tables(spark, documents):
     items = spark.createDataFrame([(1, "the")], "item_id long, text string")
     assert search.search(search.index(table.limit(0)), items).count() == 0
     assert search.search(search.index(table), items.limit(0)).count() == 0
+
+
+def test_few_segments_are_held_at_a_time(spark, documents, monkeypatch):
+    monkeypatch.setattr(search, "SEGMENT_BYTES", 2000)
+    table = spark.createDataFrame(documents, "doc_id long, text string").coalesce(1)
+    files = search.stored_index(table).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 5 and max(file["count"] for file in files) <= search.FILE_SEGMENTS
