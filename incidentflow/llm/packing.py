@@ -2,10 +2,11 @@
 
 How documents are combined depends on their lengths alone, so it is worked out once for the
 histogram of lengths, whose size is bounded by the sequence length however many documents
-there are. That is the cutting-stock problem. Its configuration linear program (how often to
-use each combination of lengths) is solved by multiplicative weights: each length has a
-price, a knapsack finds the dearest combination that fits, and the lengths it covers get
-cheaper. Whole repeats are kept, and what rounding leaves over goes where it fits best.
+there are. That is the cutting-stock problem. Each length has a price, and a knapsack finds for
+every length the dearest combination that has it. Those without a gap are used as often as the
+pieces that are left allow. Lengths of which they want more than there are get cheaper by a factor
+(multiplicative weights), and the next knapsack looks for others. Where knapsacks find no more,
+the few pieces that are left over go where they fit best.
 The documents then look up their places by length and rank.
 """
 
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from incidentflow.llm.common import slices, stored
 from incidentflow.llm.tokens import Encoder
 
-#: Knapsacks solved; more bring the linear program's solution nearer to its optimum.
-ROUNDS = 150
-#: How fast covered lengths get cheaper.
-STEP = 0.5
+#: Knapsacks in a row that may place no piece before the rest goes where it fits best.
+PATIENCE = 20
+#: Long pieces are worth more than their length, so that short ones stay to fill gaps.
+LONG_WORTH = 8
+#: What the price of a length is multiplied by when combinations want more of it than there is.
+CHEAPER = 0.97
 
 
-def dearest_combination(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """Positions in ``lengths`` and how often each is used, for the highest total price that
-    fits ``capacity`` (lengths ascending; dynamic programming over the capacity)."""
+def dearest_first(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For every room up to ``capacity`` the position in ``lengths`` of one that the dearest
+    combination for it has, or -1 (lengths ascending; dynamic programming over the room)."""
     best = np.zeros(capacity + 1)
     taken = np.full(capacity + 1, -1)
     fits = np.searchsorted(lengths, np.arange(capacity + 1), "right")
@@ -41,41 +44,44 @@ def dearest_combination(lengths: np.ndarray, prices: np.ndarray, capacity: int)
         totals = best[room - lengths[:k]] + prices[:k]
         top = int(totals.argmax())
         best[room], taken[room] = totals[top], top
-    used: Counter[int] = Counter()
-    room = capacity
-    while room > 0 and taken[room] >= 0:
-        used[int(taken[room])] += 1
-        room -= int(lengths[taken[room]])
-    return dict(used)
+    return taken
 
 
-def combinations(counts: dict[int, int], capacity: int, rounds: int = ROUNDS) -> list[tuple[int, tuple[int, ...]]]:
+def combinations(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
     """(repeats, lengths) such that each length is used as often as ``counts`` says and no
     combination is longer than ``capacity``."""
     left = {length: n for length, n in counts.items() if n > 0}
     chosen: list[tuple[int, tuple[int, ...]]] = []
     if capacity in left:
         chosen.append((left.pop(capacity), (capacity,)))
-    if left:
-        lengths = np.array(sorted(left))
-        need = np.array([left[n] for n in lengths], dtype=float)
-        prices, covered = lengths / need, np.zeros(len(need))
-        uses: dict[tuple[tuple[int, int], ...], float] = defaultdict(float)
-        for _ in range(rounds):
-            used = dearest_combination(lengths, prices, capacity)
-            at, times = np.array(list(used)), np.array(list(used.values()))
-            repeats = float((need[at] / times).min())
-            uses[tuple(used.items())] += repeats
-            covered[at] += repeats * times
-            prices[at] *= np.exp(-STEP * repeats * times / need[at])
-        scale = max(1.0, float((covered / need).max()))
-        for used, repeats in sorted(uses.items(), key=lambda x: -x[1]):
-            whole = int(repeats / scale)
-            if whole:
-                chosen.append((whole, tuple(int(lengths[k]) for k, n in used for _ in range(n))))
-                for k, n in used:
-                    left[int(lengths[k])] -= whole * n
-    return chosen_with_rest(chosen, left, capacity)
+    lengths = np.array(sorted(left), dtype=np.int64)
+    need = np.array([left[int(n)] for n in lengths], dtype=np.int64)
+    prices = lengths * (1 + LONG_WORTH * lengths / capacity)
+    gap = idle = 0
+    while len(lengths) and idle < PATIENCE:
+        taken = dearest_first(lengths, prices, capacity)
+        scarce: set[int] = set()
+        before = len(chosen)
+        for longest in reversed(range(len(lengths))):
+            if not need[longest]:
+                continue
+            used, room = Counter([longest]), capacity - int(lengths[longest])
+            while taken[room] >= 0:
+                used[int(taken[room])] += 1
+                room -= int(lengths[taken[room]])
+            lacking = [k for k, n in used.items() if need[k] < n]
+            scarce.update(lacking)
+            if not lacking and room <= gap:
+                repeats = min(int(need[k]) // n for k, n in used.items())
+                chosen.append((repeats, tuple(int(lengths[k]) for k, n in used.items() for _ in range(n))))
+                for k, n in used.items():
+                    need[k] -= repeats * n
+        prices[list(scarce)] *= CHEAPER
+        placed = len(chosen) > before
+        idle, gap = (0, gap) if placed else (idle + 1, 2 * gap + 1)
+        stay = need > 0
+        lengths, need, prices = lengths[stay], need[stay], prices[stay]
+    return chosen_with_rest(chosen, dict(zip(lengths.tolist(), need.tolist(), strict=True)), capacity)
 
 
 def chosen_with_rest(

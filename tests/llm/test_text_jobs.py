@@ -3,8 +3,9 @@ near copies, shared passages, nulls, empty texts, repeated rows and an empty tab
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from incidentflow.llm import chat, decontamination, language, near_duplicates, packing, passages, suffix_arrays, suffix_trees, token_counts, vectors, web_archive
@@ -112,6 +113,22 @@ def test_token_counts_and_packing(documents, rows):
     assert len(filled) <= least + 1
 
 
+def test_combinations_place_most_pieces(monkeypatch):
+    lengths = np.random.default_rng(5).gamma(2, 200, 8000).astype(int) % 1024 + 1
+    counts, rest = Counter(lengths.tolist()), []
+    fill = packing.chosen_with_rest
+    monkeypatch.setattr(packing, "chosen_with_rest", lambda chosen, left, capacity: (rest.append(sum(left.values())), fill(chosen, left, capacity))[1])
+    got = packing.combinations(counts, 1024)
+    assert rest[0] < 0.1 * len(lengths)
+    used = Counter()
+    for repeats, combination in got:
+        assert sum(combination) <= 1024
+        for length in combination:
+            used[length] += repeats
+    assert used == counts
+    assert sum(repeats for repeats, _ in got) <= -(-int(lengths.sum()) // 1024) + 1
+
+
 def test_language_of_held_out_texts(spark):
     # Two made-up languages that share their letters but not their syllables.
     def text(kind):
