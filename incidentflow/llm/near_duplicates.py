@@ -8,19 +8,19 @@ estimate the similarity, and what may reach the threshold is decided on the full
 Documents with equal sets are compared once. Among candidates of a band, the document with
 the most candidates over all bands is compared with the others first: in a group of near
 copies it is the one that most others resemble. Where that links them, they need no comparison
-with each other, so large groups take as many as they have members. Those without a link go
-on, but only with documents that no chain of links leads to yet.
+with each other, so large groups take as many as they have members. The documents of other
+bands meet with their full sets in the group of all that bands connect, and only links leave it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incidentflow.llm.common import stored
 from incidentflow.llm.components import components
@@ -38,14 +38,10 @@ TOGETHER = 256
 #: A document's number has 23 bits for the input partition, 20 for the block in it and 20 for
 #: the place in the block.
 BLOCK_DOCUMENTS = PARTITION_BLOCKS = 1 << 20
-#: Turns in which one document of each band is compared with the others. Then few have no
-#: link yet, and those are compared with all of their band that links do not lead to.
-TURNS = 2
-BLOCK_MEMBERS = 2048
-#: Where all of a band meet, more registers tell apart those just below the threshold; five
-#: standard deviations are less then. No least hash has the value of an empty one.
-FINE = 512
-FINE_SLACK = 0.09
+#: Documents, and shingles of theirs, that meet another such block in one task.
+BLOCK_MEMBERS = 4096
+BLOCK_SHINGLES = 1 << 20
+#: The value of an empty register; no least hash has it.
 EMPTY = (1 << 16) - 1
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # For each register the order in which it borrows from the others if its bucket is empty.
@@ -105,12 +101,6 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION)
 
 
-def fine_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The same from registers of which some are empty: those that are so in both say nothing."""
-    same = ((a == b) & (a != EMPTY)).sum(axis=1) / np.maximum(1, ((a != EMPTY) | (b != EMPTY)).sum(axis=1))
-    return (same - COLLISION) / (1 - COLLISION)
-
-
 def short_number(block: Column) -> Column:
     """The number of a text block with fewer bits for its place in the input partition, so that
     documents can be numbered inside it."""
@@ -138,12 +128,17 @@ def sketch(shingle: int) -> Callable:
     return make
 
 
+def band_hashes(values: np.ndarray) -> np.ndarray:
+    """Text x band, from text x register."""
+    codes = mixed(values.astype(np.uint64).ravel() + np.uint64(1))
+    at = np.arange(0, len(codes), ROWS)
+    return mixed(range_hashes(codes, at, at + ROWS).reshape(-1, BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).astype(np.uint64)
-        at = np.arange(0, len(values), ROWS)
-        band = range_hashes(mixed(values + np.uint64(1)), at, at + ROWS) + np.tile(np.arange(BANDS, dtype=np.uint64), batch.num_rows)
-        yield pa.RecordBatch.from_arrays([pa.array(mixed(band).view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "node"])
+        values = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(band_hashes(values).ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["band", "node"])
 
 
 def may_link(threshold: float) -> Callable:
@@ -156,94 +151,101 @@ def may_link(threshold: float) -> Callable:
     return keep
 
 
-def requested_sets(shingle: int) -> Callable:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, bounds = shingle_sets(*opened(row["lengths"], row["size"], row["texts"]), shingle)
-                asked = row["asked"]
-                for k in range(0, len(asked), 1000):
-                    some = asked[k : k + 1000]
-                    at = [x["node"] % BLOCK_DOCUMENTS for x in some]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([x[c] for x in some], pa.int64()) for c in ("a", "part", "node")] + [pa.array([hashes[bounds[i] : bounds[i + 1]].tobytes() for i in at], pa.binary())],
-                        ["a", "part", "node", "set"],
-                    )
+def with_sets(blocks: DataFrame, asked: DataFrame, shingle: int) -> DataFrame:
+    """``asked`` with the full ``set`` of each row's ``node``, made from its text. A task holds
+    one block of text at a time."""
+    names = asked.columns
 
-    return send
+    def send(block: pa.Table, rows: pa.Table) -> pa.Table:
+        sets = []
+        if block.num_rows and rows.num_rows:
+            row = block.to_pylist()[0]
+            hashes, bounds = shingle_sets(*opened(row["lengths"], row["size"], row["texts"]), shingle)
+            sets = [hashes[bounds[i] : bounds[i + 1]].tobytes() for i in rows["node"].to_numpy() % BLOCK_DOCUMENTS]
+        return rows.select(names).slice(0, len(sets)).append_column("set", pa.array(sets, pa.binary()))
 
+    texts = blocks.select("block", "lengths", "size", "texts").groupBy("block")
+    rows = asked.withColumn("block", F.floor(F.col("node") / BLOCK_DOCUMENTS)).groupBy("block")
+    return texts.cogroup(rows).applyInArrow(send, T.StructType([*asked.schema, T.StructField("set", T.BinaryType())]))
 
-def fine_registers(shingle: int) -> Callable:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, bounds = shingle_sets(*opened(row["lengths"], row["size"], row["texts"]), shingle)
-                for k in range(0, len(row["asked"]), 1000):
-                    nodes = row["asked"][k : k + 1000]
-                    sets = [hashes[bounds[i] : bounds[i + 1]] for i in (node % BLOCK_DOCUMENTS for node in nodes)]
-                    found = least_hashes(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), FINE)
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], ["node", "fine"])
 
-    return send
+def similar(own: np.ndarray, others: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which of the sets ``others`` are similar enough to ``own``; none is empty."""
+    sizes, every = np.array([len(x) for x in others]), np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+    both = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= round(threshold * 100) * (len(own) + sizes - both)
 
 
 def confirm(threshold: float) -> Callable[[pa.Table], pa.Table]:
-    percent = round(threshold * 100)
-
     def compare(group: pa.Table) -> pa.Table:
         sets = {node: np.frombuffer(x, np.uint64) for node, x in zip(group["node"].to_pylist(), group["set"].to_pylist(), strict=True)}
         a = group["a"][0].as_py()
-        own, linked = sets.pop(a), []
-        for node, other in sets.items():
-            place = np.minimum(np.searchsorted(own, other), len(own) - 1)
-            both = int((own[place] == other).sum())
-            linked.append(100 * both >= percent * (len(own) + len(other) - both))
-        return pa.table([pa.array([a] * len(sets), pa.int64()), pa.array(list(sets), pa.int64()), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+        own = sets.pop(a)
+        linked = np.array(list(sets))[similar(own, list(sets.values()), threshold)]
+        return pa.table([pa.array([a] * len(linked), pa.int64()), pa.array(linked, pa.int64())], ["a", "b"])
 
     return compare
 
 
 def confirmed(blocks: DataFrame, likely: DataFrame, threshold: float, shingle: int) -> DataFrame:
     """The pairs (a, b) of ``likely`` whose full sets are similar enough. Each ``a`` is compared
-    in parts of about TOGETHER others, with sets made from the texts that pairs ask for."""
+    in parts of about TOGETHER others."""
     likely = stored(likely, "likely_pairs")
     sizes = likely.groupBy("a").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
     part = F.pmod(F.xxhash64("b"), F.col("parts")).alias("part")
     parts = likely.join(sizes, "a").select("a", part, F.col("b").alias("node"))
     asked = parts.unionByName(parts.select("a", "part", F.col("a").alias("node")).distinct())
-    block = F.floor(F.col("node") / BLOCK_DOCUMENTS).alias("block")
-    asked = asked.groupBy(block).agg(F.collect_list(F.struct("a", "part", "node")).alias("asked"))
-    sets = blocks.join(asked, "block").mapInArrow(requested_sets(shingle), "a long, part long, node long, set binary")
-    compared = sets.groupBy("a", "part").applyInArrow(confirm(threshold), "a long, b long, linked boolean")
-    return stored(compared.where("linked").select("a", "b"), "document_links")
-
-
-def likely_among(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a band's members, one of them open and with different roots, whose registers
-    may reach the threshold. Large bands meet in pairs of blocks."""
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    rows = members.join(sizes, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    compared = with_sets(blocks, asked, shingle).groupBy("a", "part").applyInArrow(confirm(threshold), "a long, b long")
+    return stored(compared, "document_links")
+
+
+def meeting_groups(members: DataFrame) -> DataFrame:
+    """Who meets whom: rows of ``members`` (band, node, root, n) by ``group``. All documents that
+    bands connect are one group, so each is sent once; where they are too many for a block,
+    each band is a group (``banded``)."""
+    first = members.groupBy("band").agg(F.min("node").alias("b"))
+    chains = components(members.join(first, "band").select(F.col("node").alias("a"), "b")).withColumnRenamed("root", "chain")
+    nodes = members.select("node", "root", "n").distinct().join(chains, "node")
+    few = (F.count("*") <= BLOCK_MEMBERS) & (F.sum("n") <= BLOCK_SHINGLES)
+    nodes = stored(nodes.join(nodes.groupBy("chain").agg(few.alias("few")), "chain"), "connected_documents")
+    whole = nodes.where("few").select(F.col("chain").alias("group"), F.lit(False).alias("banded"), "node", "root", "n")
+    many = members.join(nodes.where("not few").select("node"), "node", "left_semi")
+    return whole.unionByName(many.select(F.col("band").alias("group"), F.lit(True).alias("banded"), "node", "root", "n"))
+
+
+def links_among(blocks: DataFrame, members: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """The links between documents of a group that have different roots. Large groups meet in
+    pairs of blocks."""
+    count = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    rows = members.join(members.groupBy("group", "banded").agg(count.alias("blocks")), ["group", "banded"])
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+    rows = rows.select("group", "banded", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "root")
 
     def meet(group: pa.Table) -> pa.Table:
-        own, node, root, is_open = (group[c].to_numpy() for c in ("own", "node", "root", "open"))
-        values = np.frombuffer(b"".join(group["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        left, right = (np.flatnonzero(own == group[c][0].as_py()) for c in ("first", "second"))
-        same = np.zeros((len(left), len(right)), np.uint8)
-        for a, b in zip(values[left].T, values[right].T, strict=True):
-            same += a[:, None] == b
-        a, b = np.nonzero(same >= (threshold - SLACK) * REGISTERS)
-        a, b = left[a], right[b]
-        use = (is_open[a] | is_open[b]) & (root[a] != root[b])
-        a, b = a[use], b[use]
-        fine = np.frombuffer(b"".join(group["fine"].to_pylist()), np.uint16).reshape(-1, FINE)
-        steps = [slice(k, k + TOGETHER * 16) for k in range(0, len(a), TOGETHER * 16)]
-        use = np.concatenate([np.zeros(0, bool), *(fine_estimate(fine[a[k]], fine[b[k]]) >= threshold - FINE_SLACK for k in steps)])
-        a, b = node[a[use]], node[b[use]]
-        return pa.table([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    return rows.groupBy("band", "first", "second").applyInArrow(meet, "a long, b long").distinct()
+        own, node, root = (group[c].to_numpy() for c in ("own", "node", "root"))
+        number, banded, first, second = (group[c][0].as_py() for c in ("group", "banded", "first", "second"))
+        sets = [np.frombuffer(x, np.uint64) for x in group["set"].to_pylist()]
+        values = registers(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+        bands_of = band_hashes(values)
+        left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
+        found = [np.zeros((2, 0), np.int64)]
+        for i in left:
+            others = right[(root[right] != root[i]) & ((right > i) | (first != second))]
+            others = others[estimate(values[others], values[i]) >= threshold - SLACK]
+            if banded:
+                # Two documents meet in the first band that they share.
+                shared = bands_of[others] == bands_of[i]
+                others = others[bands_of[i][shared.argmax(axis=1)] == number]
+            if len(others):
+                linked = node[others[similar(sets[i], [sets[k] for k in others], threshold)]]
+                found.append(np.stack([np.full(len(linked), node[i]), linked]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
+
+    groups = with_sets(blocks, rows, shingle).groupBy("group", "banded", "first", "second")
+    return stored(groups.applyInArrow(meet, "a long, b long"), "document_links")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -258,38 +260,20 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle: int =
     sketches = stored(blocks.mapInArrow(sketch(shingle), "node long, key long, n long, print1 long, print2 long, registers binary"), "sketches")
     equal = ["n", "print1", "print2"]
     classes = sketches.where("n > 0").groupBy(*equal).agg(F.min("node").alias("class"), F.min("key").alias("least"))
-    distinct = sketches.join(classes.select(F.col("class").alias("node")), "node", "left_semi").select("node", "registers")
+    distinct = sketches.join(classes.select(F.col("class").alias("node")), "node", "left_semi").select("node", "n", "registers")
     banded = distinct.mapInArrow(bands, "band long, node long")
     several = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(banded.join(several, "band"), "shared_bands")
     candidates = shared.groupBy("node").agg(F.sum("members").alias("candidates"))
-    waiting = stored(shared.join(candidates, "node").select("band", "node", "candidates", F.lit(True).alias("open")), "band_members")
-    links = []
-    for _ in range(TURNS):
-        first = F.max(F.when(F.col("open"), F.struct("candidates", "node")))["node"]
-        turn = waiting.join(waiting.groupBy("band").agg(first.alias("a")), "band").where("node <> a")
-        pairs = turn.select("a", F.col("node").alias("b")).distinct()
-        pairs = pairs.join(distinct.select(F.col("node").alias("a"), F.col("registers").alias("of_a")), "a")
-        pairs = pairs.join(distinct.select(F.col("node").alias("b"), F.col("registers").alias("of_b")), "b")
-        found = confirmed(blocks, pairs.mapInArrow(may_link(threshold), "a long, b long"), threshold, shingle)
-        links.append(found)
-        tried = turn.join(found.select("a", F.col("b").alias("node"), F.lit(True).alias("linked")), ["a", "node"], "left")
-        tried = tried.withColumn("linked", F.col("linked").isNotNull())
-        # Members are done when links lead from each to all others that are done.
-        done = F.max(F.col("linked") & ~F.col("open")) | F.min("open")
-        left = tried.join(tried.groupBy("band").agg(done.alias("joined")), "band")
-        left = left.select("band", "node", "candidates", (F.col("open") & ~(F.col("linked") & F.col("joined"))).alias("open"))
-        still = left.groupBy("band").agg(F.max("open").alias("some"), F.count("*").alias("members")).where("some and members > 1").select("band")
-        waiting = stored(left.join(still, "band").select("band", "node", "candidates", "open"), "band_members")
-    roots = components(reduce(DataFrame.unionByName, links))
-    waiting = waiting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = waiting.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    waiting = stored(waiting.join(apart, "band").select("band", "node", "root", "open"), "band_members")
-    block = F.floor(F.col("node") / BLOCK_DOCUMENTS).alias("block")
-    asked = waiting.select("node").distinct().groupBy(block).agg(F.collect_list("node").alias("asked"))
-    fine = blocks.join(asked, "block").mapInArrow(fine_registers(shingle), "node long, fine binary")
-    likely = likely_among(waiting.join(distinct, "node").join(fine, "node"), threshold)
-    found = confirmed(blocks, likely, threshold, shingle)
+    central = shared.join(candidates, "node").groupBy("band").agg(F.max(F.struct("candidates", "node"))["node"].alias("a"))
+    pairs = shared.join(central, "band").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    pairs = pairs.join(distinct.select(F.col("node").alias("a"), F.col("registers").alias("of_a")), "a")
+    pairs = pairs.join(distinct.select(F.col("node").alias("b"), F.col("registers").alias("of_b")), "b")
+    roots = components(confirmed(blocks, pairs.mapInArrow(may_link(threshold), "a long, b long"), threshold, shingle))
+    members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    members = members.join(apart, "band").join(distinct.select("node", "n"), "node").select("band", "node", "root", "n")
+    found = links_among(blocks, meeting_groups(stored(members, "band_members")), threshold, shingle)
     roots = components(found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     grouped = classes.join(roots, F.col("class") == F.col("node"), "left").select(*equal, "least", F.coalesce("root", "class").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -191,6 +191,27 @@ def test_empty_tables(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("most", [4096, 25])
+def test_near_misses_of_a_family_do_not_leave_their_group_in_pairs(spark, monkeypatch, most):
+    # Any two texts have 300 of 390 words in common, but for the last two, which are nearly equal.
+    common = [f"all{n}" for n in range(300)]
+    texts = [" ".join([*common, *(f"own{k}x{n}" for n in range(45))]) for k in range(60)]
+    texts.append(f"{texts[-1]} end")
+    pairs = []
+
+    def counted(df, *job):
+        made = stored(df, *job)
+        pairs.append(made.count() if made.columns == ["a", "b"] else 0)
+        return made
+
+    stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", most)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.8, 1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: min(k, 59) for k in range(61)}
+    assert sum(pairs) <= 5 * len(texts)
+
+
 def test_near_duplicates_in_thousands_of_input_partitions(spark):
     documents = spark.range(0, 2100, 1, 2100).where("id > 2090").selectExpr("id as doc_id", "concat('the same words in pair ', id div 2) as text")
     got = near_duplicates.near_duplicates(documents).collect()
