@@ -42,6 +42,7 @@ LONG_WORD = 200
 GROUPS = 4
 SPACES = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 LAST = np.iinfo(np.int64).max
+NOWHERE = np.zeros(0, np.int64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -67,15 +68,15 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 @dataclass(frozen=True)
 class Units:
     """What texts are compared by: bytes or words. Both are given by values, equal for equal
-    units, and by where each begins and ends in the text."""
+    units, and words also by where each begins and ends in the text."""
 
     words: bool
 
     def split(self, data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Values, begins and ends of the units, and how many units precede each text."""
+        """Values, begins and ends of the units, and how many units precede each text. Bytes are
+        their own values and places, so that they take no more memory than the text."""
         if not self.words:
-            at = np.arange(len(data))
-            return LETTER_CODES[data], at, at + 1, text_starts
+            return data, NOWHERE, NOWHERE, text_starts
         inside = ~SPACES[data]
         before = np.concatenate([[False], inside[:-1]])
         before[text_starts[text_starts < len(data)]] = False
@@ -112,7 +113,8 @@ def named_runs(values: np.ndarray, text_starts: np.ndarray, window: int, short:
         n = hi - lo - window + 1
         if n > 0:
             at = np.arange(hi - lo - short + 1)
-            least = range_hashes(values[lo:hi], at, at + short)
+            codes = LETTER_CODES[values[lo:hi]] if values.dtype == np.uint8 else values[lo:hi]
+            least = range_hashes(codes, at, at + short)
             width, wanted = 1, window - short + 1
             while width < wanted:
                 step = min(width, wanted - width)
@@ -224,7 +226,9 @@ class Search:
             hashes, at, count = hashes[use], at[use], count[use]
             text = np.searchsorted(unit_starts, at, "right") - 1
             keys = np.array(row["keys"], np.int64)[text]
-            first, last = begins[at], ends[at + count + self.window - 2]
+            first, last = at, at + count + self.window - 1
+            if self.units.words:
+                first, last = begins[first], ends[last - 1]
             raw = data.tobytes()
 
             def passages(of: np.ndarray) -> tuple:
@@ -258,11 +262,9 @@ class Search:
             earliest = np.full(len(contents), LAST)
             np.minimum.at(earliest, which, keys)
             before = np.cumsum(np.append(0, windows))
-            content = np.repeat(np.arange(len(windows)), windows)
-            inside = np.arange(before[-1]) - before[content]
-            kinds = self.classify(data if not self.units.words else values, starts[content] + inside, self.window)
+            kinds = self.classify(values, np.arange(before[-1]) + np.repeat(starts - before[:-1], windows), self.window)
             least = np.full(int(kinds.max()) + 1, LAST)
-            np.minimum.at(least, kinds, earliest[content])
+            np.minimum.at(least, kinds, np.repeat(earliest, windows))
             least = least[kinds]
             # Every run again, window by window: does it start in an earlier document?
             offset = np.repeat(before[which] - np.cumsum(np.append(0, count))[:-1], count) + np.arange(count.sum())
@@ -293,12 +295,11 @@ class Search:
                 start = np.frombuffer(starts, np.int64)
                 np.add.at(change, start, 1)
                 np.add.at(change, start + np.frombuffer(counts, np.int64) + self.window - 1, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = np.cumsum(change, out=change)[:-1] > 0
             bounds = np.append(unit_starts, len(values))
-            total = np.append(0, np.cumsum(gone))
             opens = gone & ~np.append(False, gone[:-1])[: len(gone)]
             opens[unit_starts[unit_starts < len(gone)]] = gone[unit_starts[unit_starts < len(gone)]]
-            spans = np.append(0, np.cumsum(opens))
+            removed, spans = (np.searchsorted(np.flatnonzero(x), bounds) for x in (gone, opens))
             raw, kept = data.tobytes(), []
             for a, b in zip(bounds, bounds[1:], strict=False):
                 if self.units.words:
@@ -306,7 +307,7 @@ class Search:
                     kept.append(b" ".join(raw[x:y] for x, y in zip(begins[stay].tolist(), ends[stay].tolist(), strict=True)))
                 else:
                     kept.append(data[a:b][~gone[a:b]].tobytes())
-            counts = [np.diff(bounds), np.diff(total[bounds]), np.diff(spans[bounds])]
+            counts = [np.diff(x) for x in (bounds, removed, spans)]
             return pa.table(
                 [*(rows.field(name) for name in rest), *(pa.array(c.astype(np.int64)) for c in counts), pa.array(kept, pa.binary())],
                 [*rest, "n_units", "n_removed", "n_spans", "kept"],

@@ -15,7 +15,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``data``, taken as a ring, sorted by what follows, compared over ``depth``
     bytes or more. Each sort joins as many ranks of the last one as fit in 64 bits, two or more."""
     n = len(data)
-    padded = np.concatenate([data, np.resize(data, 8)]).astype(np.uint64)
+    padded = np.concatenate([data, np.resize(data, 8)])
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = key << np.uint64(8) | padded[k : k + n]
