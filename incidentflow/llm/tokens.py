@@ -18,8 +18,10 @@ import regex
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Blocks whose characters all Unicode versions in use class alike.
 UNSURE = regex.compile(r"[^\u0000-՗ -⁯₠-₿]")
-#: Entries that a worker's cache holds before it starts anew.
-CACHE_ENTRIES = 800_000
+#: Entries that a worker's cache takes before it lets those go that have not been used meanwhile.
+CACHE_ENTRIES = 150_000
+#: Longer texts seldom come again, and are not kept.
+CACHED_CHARS = 100
 
 
 def byte_letters() -> dict[int, int]:
@@ -31,15 +33,22 @@ def byte_letters() -> dict[int, int]:
 
 
 class Cache(dict):
-    """Values by text, made on demand; starts anew when full."""
+    """Values by text, made on demand. When full it sets its entries apart, from where those still
+    in use come back, and forgets the ones set apart before."""
 
     def __init__(self, make: Callable[[str], object]):
         self.make = make
+        self.older: dict[str, object] = {}
 
     def __missing__(self, text: str):
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        value = self[text] = self.make(text)
+        value = self.older.pop(text, None)
+        if value is None:
+            value = self.make(text)
+        if len(text) <= CACHED_CHARS:
+            if len(self) >= CACHE_ENTRIES:
+                self.older = dict(self)
+                self.clear()
+            self[text] = value
         return value
 
 

@@ -2,13 +2,14 @@
 
 import os
 import struct
+import tracemalloc
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from incidentflow.llm import queries, token_files
+from incidentflow.llm import queries, token_files, tokens
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -63,3 +64,24 @@ def test_broken_files_are_told(spark, tmp_path):
     (tmp_path / "broken").write_bytes(b"simple8b " + b"0 " * 60)
     with pytest.raises(Exception, match="without its end mark"):
         token_files.read_documents(spark, str(tmp_path)).collect()
+
+
+def test_cached_texts_take_little_memory():
+    tracemalloc.start()
+    try:
+        cache = tokens.Cache(str.encode)
+        for k in range(500_000):
+            assert cache[f"word{k}"] == b"word%d" % k
+        assert cache["long" * 1_000_000] == b"long" * 1_000_000
+        assert tracemalloc.get_traced_memory()[0] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_texts_in_use_stay_cached(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_ENTRIES", 10)
+    made = []
+    cache = tokens.Cache(lambda text: made.append(text) or len(text))
+    for k in range(200):
+        assert cache["often"] == 5 and cache[f"once {k}"] == len(f"once {k}")
+    assert made.count("often") == 1 and len(made) == 201
